@@ -42,5 +42,5 @@ def normalize_text(c: str | Column) -> Column:
     col = F.lower(F.normalize(_col(c), "NFC"))
     col = F.replace(col, F.lit("ß"), F.lit("ss"))
     col = F.replace(col, F.lit("ς"), F.lit("σ"))
-    col = F.regexp_replace(col, r"[\s 　]+", " ")
+    col = F.regexp_replace(col, r"(?U)\s+", " ")
     return F.btrim(col, F.lit(" "))

@@ -43,6 +43,44 @@ def assert_no_violations(report: DataFrame, what: str) -> None:
         raise ConstraintViolation(f"{what} rejected: {detail}")
 
 
+CHECK_MARKER = "constraint check failed"
+
+
+def guard_rules(df: DataFrame, not_null: Sequence[str], max_lengths: Mapping[str, int]) -> DataFrame:
+    """Make every row that breaks a rule fail the job that evaluates it.
+
+    Used on the DataFrame being written, so a violation aborts the write
+    itself (no second pass over the data) and the committer leaves nothing
+    behind.  :func:`run_guarded` turns the failure into
+    :class:`ConstraintViolation`.
+    """
+    out = []
+    for c in df.columns:
+        col = F.col(c)
+        bad = F.lit(False)
+        if c in not_null:
+            bad = bad | col.isNull()
+        if c in max_lengths:
+            bad = bad | F.coalesce(F.char_length(col) > F.lit(max_lengths[c]), F.lit(False))
+        if c in not_null or c in max_lengths:
+            msg = F.lit(f"{CHECK_MARKER}: {c} breaks its rule")
+            col = F.when(bad, F.raise_error(msg)).otherwise(col)
+        out.append(col.alias(c))
+    return df.select(*out)
+
+
+def run_guarded(action, what: str):
+    """Run ``action()``; a failure raised by :func:`guard_rules` becomes
+    :class:`ConstraintViolation`."""
+    try:
+        return action()
+    except Exception as exc:  # Spark wraps the task failure in its own types
+        if CHECK_MARKER in str(exc):
+            detail = str(exc).split(CHECK_MARKER, 1)[1].split("\n", 1)[0]
+            raise ConstraintViolation(f"{what} rejected{detail}") from None
+        raise
+
+
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return check_constraints(df, cols, {})
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstar.operators.checks import assert_no_violations, check_constraints
+from playstar.operators.checks import guard_rules, run_guarded
 from playstar.plans import star
 from playstar.plans.staging import clean_logs, clean_songs
 from playstar.schemas import (
@@ -26,7 +26,9 @@ from playstar.session import new_run_dir
 from playstar.sources.inputs import read_input
 from playstar.sources.warehouse import Warehouse
 
+# Segment labels: seeding before any batch, and the single batch of a full load.
 INITIAL = "initial"
+FULL = "full"
 
 
 class LoadInterrupted(RuntimeError):
@@ -49,9 +51,17 @@ class StarLoader:
 
     # ------------------------------------------------------------ helpers
 
-    def _write(self, name: str, df: DataFrame, label: str) -> None:
-        keys = self.wh.specs[name].sort_keys if self.sorted_writes else None
-        self.wh.write(name, df, label, sort_keys=keys or None)
+    def _write(self, name: str, df: DataFrame, label: str, checked: bool = False) -> None:
+        """Write one segment; with ``checked`` the table's required-column and
+        length rules are enforced inside the write job itself."""
+        spec = self.wh.specs[name]
+        keys = spec.sort_keys if self.sorted_writes else None
+        if checked:
+            guarded = guard_rules(df, [c for c in spec.required if c in df.columns], spec.max_lengths)
+            run_guarded(lambda: self.wh.write(name, guarded, label, sort_keys=keys or None),
+                        f"{name} load")
+        else:
+            self.wh.write(name, df, label, sort_keys=keys or None)
         if self.stop_after == (label, name):
             raise LoadInterrupted(f"stopped after {name} of {label}")
 
@@ -99,8 +109,7 @@ class StarLoader:
         state = self.wh.read(LISTENER_STATE.name, upto_label=label)
         users, new_state = star.merge_users(before, state, star.user_rows(logs, page))
         if not self._done(USERS.name, label):
-            star.assert_user_rules(users)
-            self._write(USERS.name, users, label)
+            self._write(USERS.name, users, label, checked=True)
         if not self._done(LISTENER_STATE.name, label):
             self._write(LISTENER_STATE.name, new_state, label)
 
@@ -111,9 +120,7 @@ class StarLoader:
         rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page)
         fresh = star.new_fact_rows(rows, stored)
         numbered = star.number_fact(fresh, start=stored.count() + 1)
-        report = check_constraints(numbered, ["level", "location", "user_agent"], {"level": 4})
-        assert_no_violations(report, "songplays load")
-        self._write(SONGPLAYS.name, numbered, label)
+        self._write(SONGPLAYS.name, numbered, label, checked=True)
 
     def load_time(self, label: str) -> None:
         """Derive new start times from the stored fact, not from staging, so
@@ -233,11 +240,11 @@ def full_load(loader: StarLoader, spark: SparkSession, source_dir: str) -> None:
                  read_input(spark, source_dir, "song_records"), INITIAL)
     logs = loader.wh.read(STAGING_LOGS.name)
     catalog = loader.wh.read(STAGING_SONGS.name)
-    loader.load_users(logs, INITIAL)
-    loader.load_songs(catalog, INITIAL)
-    loader.load_artists(catalog, INITIAL)
-    loader.load_songplays(logs, INITIAL)
-    loader.load_time(INITIAL)
+    loader.load_users(logs, FULL)
+    loader.load_songs(catalog, FULL)
+    loader.load_artists(catalog, FULL)
+    loader.load_songplays(logs, FULL)
+    loader.load_time(FULL)
 
 
 def source_files(raw_logs: DataFrame) -> list[str]:

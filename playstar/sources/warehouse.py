@@ -54,6 +54,7 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._cache: dict[str, list[Segment]] = {}
 
     # ------------------------------------------------------------ listing
 
@@ -61,23 +62,32 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def segments(self, name: str) -> list[Segment]:
-        """Segments of a table in write order (driver-side file listing)."""
-        base = self._Path(self.table_path(name))
-        if not self._fs.exists(base):
-            return []
+        """Segments of a table in write order.
+
+        Two glob calls per table (completion and drop markers) rather than a
+        call per segment; the result is cached until this object writes.
+        """
+        if name in self._cache:
+            return self._cache[name]
+        base = self.table_path(name)
+        dirs = self._glob(f"{base}/*")
+        done = {p.rsplit("/", 2)[-2] for p in self._glob(f"{base}/*/{SUCCESS}")}
+        dropped = {p.rsplit("/", 2)[-2] for p in self._glob(f"{base}/*/{DROP_MARKER}")}
         out = []
-        for status in self._fs.listStatus(base):
-            if not status.isDirectory():
-                continue
-            dir_name = status.getPath().getName()
+        for path in dirs:
+            dir_name = path.rsplit("/", 1)[-1]
             head, _, label = dir_name.partition("-")
             if not head.isdigit():
                 continue
-            path = f"{self.table_path(name)}/{dir_name}"
-            dropped = self._fs.exists(self._Path(f"{path}/{DROP_MARKER}"))
-            complete = dropped or self._fs.exists(self._Path(f"{path}/{SUCCESS}"))
-            out.append(Segment(int(head), label, path, complete, dropped))
-        return sorted(out, key=lambda s: s.seq)
+            is_drop = dir_name in dropped
+            out.append(Segment(int(head), label, f"{base}/{dir_name}",
+                               is_drop or dir_name in done, is_drop))
+        self._cache[name] = sorted(out, key=lambda s: s.seq)
+        return self._cache[name]
+
+    def _glob(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._Path(pattern))
+        return [] if found is None else [str(st.getPath().toString()) for st in found]
 
     def live_segments(self, name: str) -> list[Segment]:
         """Complete data segments written after the last drop."""
@@ -147,6 +157,7 @@ class Warehouse:
         if sort_keys:
             out = out.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
         path = self._next_path(name, label)
+        self._cache.pop(name, None)
         out.write.mode("errorifexists").parquet(path)
         return path
 
@@ -160,5 +171,6 @@ class Warehouse:
         """Drop the table if it exists, whatever it holds."""
         if self.exists(name):
             path = self._next_path(name, DROP_LABEL)
+            self._cache.pop(name, None)
             self._fs.mkdirs(self._Path(path))
             self._fs.create(self._Path(f"{path}/{DROP_MARKER}")).close()
