@@ -59,3 +59,19 @@ def with_position(df: DataFrame, keys: Sequence[str], order: str, bucket: Column
     joined = ranked.join(offsets, [*keys, "_bucket"], "left")
     return joined.select(*df.columns, (F.col("_off") + F.col("_rn")).alias(name),
                          f"{name}_total")
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, col: str,
+                name: str) -> DataFrame:
+    """Add ``name``: the maximum of ``col`` over the key's rows up to and
+    including the current one by ``order`` (NULLs ignored)."""
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = b.withColumn("_in", F.max(col).over(upto))
+    summary = b.groupBy(*keys, "_bucket").agg(F.max(col).alias("_bmax"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = summary.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prev"))
+    joined = out.join(carried, [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, F.greatest("_in", "_prev").alias(name))

@@ -18,18 +18,34 @@ from pyspark.sql import functions as F
 from playstar.session import ensure_checkpoint_dir
 
 
+# Largest row count numbered by a single ordered window; above it the rows
+# are range-partitioned.  The count is measured, so one task never sorts
+# more than this many rows.
+SINGLE_TASK_ROWS = 1_000_000
+
+
 def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1,
-                    name: str = "n", num_partitions: int | None = None) -> DataFrame:
+                    name: str = "n", num_partitions: int | None = None,
+                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add column ``name`` numbering all rows ``start, start+1, ...`` by ``order``.
 
     ``order`` must be a total order over the rows for the result to be
     deterministic.  The returned DataFrame is backed by a reliable
-    checkpoint, so later actions see the same numbers.
+    checkpoint, so later actions see the same numbers.  Inputs measured at
+    no more than ``single_task_rows`` rows (such as one small incremental
+    batch) are numbered with one ordered window instead, which saves the
+    sampling and offset jobs.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    base = start if isinstance(start, Column) else F.lit(start)
+    fixed = df.checkpoint(eager=True)
+    if fixed.count() <= single_task_rows:
+        return fixed.withColumn(name, (base - 1 + F.row_number().over(Window.orderBy(*cols)))
+                                .cast("long"))
+    df = fixed
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *cols)
               .sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
@@ -40,7 +56,6 @@ def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | C
         "_pid",
         (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
          ).alias("_off"))
-    base = start if isinstance(start, Column) else F.lit(start)
     numbered = ranged.join(F.broadcast(offsets), "_pid", "left").select(
         *[c for c in ranged.columns if c not in ("_pid", "_mid")],
         (base + F.coalesce(F.col("_off"), F.lit(0))

@@ -113,11 +113,13 @@ class StarLoader:
         if not self._done(LISTENER_STATE.name, label):
             self._write(LISTENER_STATE.name, new_state, label)
 
-    def load_songplays(self, logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
+    def load_songplays(self, logs: DataFrame, label: str, page: str | None = PLAY_PAGE,
+                       arrival: tuple[str, ...] = ()) -> None:
         if self._done(SONGPLAYS.name, label):
             return
         stored = self.wh.read_or_empty(SONGPLAYS.name)
-        rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page)
+        rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page,
+                              arrival)
         fresh = star.new_fact_rows(rows, stored)
         numbered = star.number_fact(fresh, start=stored.count() + 1)
         self._write(SONGPLAYS.name, numbered, label, checked=True)

@@ -84,23 +84,30 @@ def match_songs(plays: DataFrame, songs: DataFrame, artists: DataFrame,
 
 
 def fact_candidates(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
-                    page: str | None = PLAY_PAGE) -> DataFrame:
+                    page: str | None = PLAY_PAGE, carry: Sequence[str] = ()) -> DataFrame:
     """Matched plays renamed to fact columns, still holding copies."""
     plays = play_events(clean_log, page).select(
-        "ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length")
+        "ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", "length",
+        *carry)
     matched = match_songs(plays, songs, artists)
     return matched.select(
         from_epoch_ms("ts").alias("start_time"),
         F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), "song", "artist", "length", "ts")
+        F.col("userAgent").alias("user_agent"), "song", "artist", "length", "ts", *carry)
 
 
 def fact_rows(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
-              page: str | None = PLAY_PAGE) -> DataFrame:
+              page: str | None = PLAY_PAGE, arrival: Sequence[str] = ()) -> DataFrame:
     """One row per (start_time, user_id, session_id), the smallest by the
-    fact tie order; without songplay_id.  Keeps ``ts`` for numbering."""
-    kept = dedupe(fact_candidates(clean_log, songs, artists, page), list(FACT_KEY), FACT_PREFER)
+    fact tie order; without songplay_id.  Keeps ``ts`` for numbering.
+
+    ``arrival`` columns (such as the source file name) order the candidates
+    before the tie order, so rows from an earlier file win: several files
+    processed together give the same rows as one file at a time.
+    """
+    cands = fact_candidates(clean_log, songs, artists, page, arrival)
+    kept = dedupe(cands, list(FACT_KEY), [*arrival, *FACT_PREFER])
     return kept.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], "ts")
 
 

@@ -129,6 +129,14 @@ class Warehouse:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(*[s.path for s in live])
 
+    def read_write(self, name: str, label: str) -> DataFrame:
+        """Rows of the live segment written with ``label``."""
+        spec = self.specs[name]
+        paths = [s.path for s in self.live_segments(name) if s.label == label]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(*paths)
+
     def read_or_empty(self, name: str) -> DataFrame:
         try:
             return self.read(name)
