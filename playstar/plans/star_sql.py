@@ -130,3 +130,28 @@ LEVEL_CHANGES_SQL = f"""WITH {USER_CTES}
 SELECT user_id, old_level, new_level, changed_at FROM users WHERE changes"""
 COMPACT_STATE_SQL = f"""WITH {USER_CTES}
 SELECT user_id, first_name, last_name, gender, level, start_time FROM state_newest"""
+
+# The fact as the daily load leaves it: each source file in name order is a
+# batch, a key is kept from the first file holding it (tie order within that
+# file), and numbering continues across batches.
+DAILY_FACT_CTES = STAR_CTES + """,
+daily_matched AS (
+  SELECT make_timestamp(p.ts * 1000) AS start_time, p.userId AS user_id, p.level,
+    c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent,
+    p.song, p.artist, p.length, p.ts, p.src_file
+  FROM plays p LEFT JOIN candidates c
+    ON p.song = c.title AND p.artist = c.name AND p.length = c.duration),
+daily_rows AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY start_time, user_id, session_id
+      ORDER BY src_file, level ASC NULLS LAST, song_id ASC NULLS LAST, artist_id ASC NULLS LAST,
+        location ASC NULLS LAST, user_agent ASC NULLS LAST, song ASC NULLS LAST,
+        artist ASC NULLS LAST, length ASC NULLS LAST) AS rn
+    FROM daily_matched) m WHERE rn = 1),
+daily_fact AS (
+  SELECT CAST(CAST(row_number() OVER (ORDER BY src_file, start_time, user_id, session_id)
+                   AS VARCHAR) || CAST(ts AS VARCHAR) AS DECIMAL(38,0)) AS songplay_id,
+    start_time, user_id, level, song_id, artist_id, session_id, location, user_agent
+  FROM daily_rows)"""
+
+DAILY_SONGPLAYS_SQL = f"WITH {DAILY_FACT_CTES} SELECT * FROM daily_fact"
