@@ -291,3 +291,40 @@ def resume_after_failure(spark: SparkSession, source_dir: str, warehouse: str |
         pass
     daily_load(StarLoader(wh), spark, source_dir)
     return wh.read(SONGPLAYS.name)
+
+
+def sorted_layout(wh: Warehouse, names: list[str]) -> DataFrame:
+    """Per stored table: its sort key, files, rows and whether the files'
+    key ranges are disjoint, i.e. a reader filtering on the key can skip
+    every file but the ones whose range holds the value."""
+    from pyspark.sql import Window
+
+    parts = []
+    for name in names:
+        key = wh.specs[name].sort_keys[0]
+        per_file = (wh.read(name).groupBy(F.col("_metadata.file_path").alias("file"))
+                    .agg(F.min(key).cast("string").alias("lo"),
+                         F.max(key).cast("string").alias("hi"),
+                         F.count(F.lit(1)).alias("rows"),
+                         F.min(key).alias("_lo"), F.max(key).alias("_hi")))
+        ordered = per_file.withColumn(
+            "_prev_hi", F.lag("_hi").over(Window.orderBy("_lo", "file")))
+        parts.append(ordered.agg(
+            F.lit(name).alias("table_name"), F.lit(key).alias("sort_key"),
+            F.count(F.lit(1)).alias("files"), F.sum("rows").cast("long").alias("rows"),
+            F.min("lo").alias("min_key"), F.max("hi").alias("max_key"),
+            F.coalesce(F.min(F.col("_prev_hi").isNull() | (F.col("_prev_hi") < F.col("_lo"))),
+                       F.lit(True)).alias("ranges_disjoint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_sorted_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None
+                        ) -> DataFrame:
+    """Run the full load storing every star table range-partitioned and
+    sorted by its sort key, and report each table's file layout."""
+    loader = StarLoader(_warehouse(spark, "write_sorted_tables", warehouse), sorted_writes=True)
+    full_load(loader, spark, source_dir)
+    return sorted_layout(loader.wh, ["songplays", "users", "songs", "artists", "time"])
