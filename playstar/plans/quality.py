@@ -20,7 +20,7 @@ from playstar.operators.checks import (
 from playstar.operators.joins import lookup
 from playstar.plans import star
 from playstar.plans.load import StarLoader, _warehouse, full_load
-from playstar.plans.staging import clean_logs, clean_songs
+from playstar.plans.staging import clean_logs, clean_page, clean_songs
 from playstar.plans.star import StarInputs
 from playstar.schemas import LISTENER_STATE, PLAY_PAGE
 from playstar.sources.inputs import read_input
@@ -127,7 +127,7 @@ def artist_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFram
 # ------------------------------------------------------------ matching
 
 def _plays(inputs: StarInputs) -> DataFrame:
-    return star.play_events(inputs.logs)
+    return inputs.plays()
 
 
 def ambiguous_song_matches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,8 +196,7 @@ def match_by_concatenated_key(spark: SparkSession, source_dir: str) -> DataFrame
     songs on song || artist || length text, so 'ab'+'c' equals 'a'+'bc'.
     Among songs sharing a key the smallest (song_id, artist_id) wins."""
     inputs = StarInputs(spark, source_dir)
-    plays = star.play_events(inputs.logs).withColumn(
-        "_key", concat_key("song", "artist", "length"))
+    plays = inputs.plays().withColumn("_key", concat_key("song", "artist", "length"))
     cands = star.match_candidates(inputs.songs, inputs.artists).select(
         concat_key("title", "name", "duration").alias("_ckey"), "song_id", "artist_id")
     matched = lookup(plays, cands, on={"_key": "_ckey"}, take=["song_id", "artist_id"])
@@ -255,7 +254,7 @@ def detect_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_play_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays that break the fact's and users' required-column and length
     rules, counted before any write: eight (column, rule) rows."""
-    plays = star.play_events(clean_logs(read_input(spark, source_dir, "log_events")))
+    plays = clean_page(read_input(spark, source_dir, "log_events"), PLAY_PAGE)
     return check_constraints(plays, ["ts", "userId", "sessionId", "level", "location",
                                      "userAgent"], {"level": 4, "gender": 1})
 

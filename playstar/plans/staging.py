@@ -29,6 +29,16 @@ def clean_logs(raw: DataFrame) -> DataFrame:
     return drop_null_keys(typed.select(*keep), LOG_KEYS)
 
 
+def clean_page(raw: DataFrame, page: str) -> DataFrame:
+    """Cleaned log rows of one page.
+
+    The page test runs on the raw column, where Parquet can skip row groups
+    with it; cleaning never changes a non-blank page value, so the rows are
+    the same as filtering after cleaning.
+    """
+    return clean_logs(raw.where(F.col("page") == F.lit(page)))
+
+
 def clean_songs(raw: DataFrame) -> DataFrame:
     """Blank strings to NULL; rows without song id or artist id removed."""
     return drop_null_keys(blank_to_null(raw).select(*STAGING_SONGS.columns), SONG_KEYS)

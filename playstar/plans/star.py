@@ -19,7 +19,7 @@ from playstar.operators.dedupe import asc, dedupe, first_per_key, latest_per_key
 from playstar.operators.joins import lookup, new_rows, song_lookup
 from playstar.operators.loads import upsert
 from playstar.operators.sequence import global_sequence
-from playstar.plans.staging import clean_logs, clean_songs
+from playstar.plans.staging import clean_logs, clean_page, clean_songs
 from playstar.schemas import PLAY_PAGE, SONGPLAYS, USERS
 from playstar.sources.inputs import read_input
 
@@ -204,9 +204,13 @@ class StarInputs:
     def state(self) -> DataFrame:
         return read_input(self.spark, self.source_dir, "listener_state")
 
+    def plays(self, page: str | None = PLAY_PAGE) -> DataFrame:
+        """Cleaned rows of one page (all pages for ``None``)."""
+        return self.logs if page is None else clean_page(self.raw_logs, page)
+
     def fact(self, page: str | None = PLAY_PAGE) -> DataFrame:
         """The fact rows without songplay_id (plus ts)."""
-        return fact_rows(self.logs, self.songs, self.artists, page)
+        return fact_rows(self.plays(page), self.songs, self.artists, page)
 
     def numbered_fact(self, page: str | None = PLAY_PAGE) -> DataFrame:
         rows = self.fact(page)
