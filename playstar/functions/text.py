@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,16 +34,23 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(~is_blank(col), col)
 
 
+def _normalize_series(values: pd.Series) -> pd.Series:
+    return values.map(
+        lambda v: None if v is None else " ".join(unicodedata.normalize("NFC", v).casefold().split()))
+
+
+_normalize_udf = None
+
+
 def normalize_text(c: str | Column) -> Column:
-    """Matching form of free text: Unicode NFC, case folded, outer white space
-    removed and inner white-space runs collapsed to one space.
+    """Matching form of free text: Unicode NFC, full case folding, outer
+    white space removed and inner white-space runs collapsed to one space.
 
-    Spark's ``lower`` maps the whole Unicode range, which covers the case
-    folding of the catalogue's Latin, Greek and Cyrillic titles; the special
-    full folds of the German sharp s and final sigma are applied on top.
+    Spark has no built-in Unicode normalisation or full case folding, so this
+    is an Arrow-batched pandas UDF; callers apply it to distinct values (the
+    catalogue and distinct played titles), not to every event.
     """
-    col = F.lower(F.normalize(_col(c), "NFC"))
-    col = F.replace(col, F.lit("ß"), F.lit("ss"))
-    col = F.replace(col, F.lit("ς"), F.lit("σ"))
-    col = F.regexp_replace(col, r"(?U)\s+", " ")
-    return F.btrim(col, F.lit(" "))
+    global _normalize_udf
+    if _normalize_udf is None:
+        _normalize_udf = F.pandas_udf(_normalize_series, "string")
+    return _normalize_udf(_col(c))

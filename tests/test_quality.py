@@ -53,3 +53,35 @@ def test_profile_log_columns_brute_force(spark, sf001):
         else:
             assert r["n_blank"] == 0 and r["min_len"] is None
             assert r["n_distinct"] == len(set(values.tolist()))
+
+
+def test_normalized_song_match_brute_force(spark, sf01):
+    import unicodedata
+    from collections import defaultdict
+
+    from playstar.plans.star import StarInputs
+
+    def norm(v):
+        return " ".join(unicodedata.normalize("NFC", v).casefold().split())
+
+    inputs = StarInputs(spark, sf01)
+    songs = {r.song_id: r for r in inputs.songs.collect()}
+    names = {r.artist_id: r.name for r in inputs.artists.collect()}
+    cands = [(s.song_id, s.artist_id, norm(s.title), norm(names[s.artist_id]), s.duration)
+             for s in songs.values() if s.artist_id in names and s.title is not None
+             and names[s.artist_id] is not None and s.duration is not None]
+    exact = {(s.title, names[s.artist_id], s.duration) for s in songs.values()
+             if s.artist_id in names}
+    plays = defaultdict(int)
+    for r in inputs.plays().collect():
+        if r.song is not None and r.artist is not None and r.length is not None:
+            plays[(r.song, r.artist, r.length)] += 1
+    got = {(r.song, r.artist, r.length): (r.song_id, r.artist_id, r.exact, r.plays)
+           for r in quality.normalized_song_match(spark, sf01).collect()}
+    assert set(got) == set(plays)
+    for key, n in plays.items():
+        song, artist, length = key
+        hits = sorted((sid, aid) for sid, aid, t, a, d in cands
+                      if t == norm(song) and a == norm(artist) and abs(d - length) <= 0.005)
+        best = hits[0] if hits else (None, None)
+        assert got[key] == (best[0], best[1], key in exact, n)
