@@ -11,6 +11,7 @@ continues from the stored row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ class LoadInterrupted(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash between writes."""
 
 
+def run_concurrently(steps: list[Callable[[], None]]) -> None:
+    """Run independent load steps from separate driver threads; re-raise the
+    first failure after all have finished."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 class StarLoader:
     """Runs the load steps against one warehouse.
 
@@ -133,12 +144,20 @@ class StarLoader:
         self._write(TIME.name, star.insert_new_times(self.wh.read_or_empty(TIME.name), fact), label)
 
     def load_batch(self, raw_logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
-        """Stage one log batch, then users, the fact and time."""
+        """Stage one log batch, then users, the fact and time.
+
+        Users (with their state) and the fact (then time) do not depend on
+        each other, so the two chains are submitted from two driver threads
+        and their Spark jobs share the cluster.
+        """
         self.stage(raw_logs, None, label)
         logs = self.wh.read(STAGING_LOGS.name)
-        self.load_users(logs, label, page)
-        self.load_songplays(logs, label, page)
-        self.load_time(label)
+
+        def fact_then_time() -> None:
+            self.load_songplays(logs, label, page)
+            self.load_time(label)
+
+        run_concurrently([lambda: self.load_users(logs, label, page), fact_then_time])
 
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table with its row count (one small job per table)."""
@@ -243,6 +262,7 @@ def full_load(loader: StarLoader, spark: SparkSession, source_dir: str) -> None:
                  read_input(spark, source_dir, "song_records"), INITIAL)
     logs = loader.wh.read(STAGING_LOGS.name)
     catalog = loader.wh.read(STAGING_SONGS.name)
+    # Written in the documented order: users, songs, artists, songplays, time.
     loader.load_users(logs, FULL)
     loader.load_songs(catalog, FULL)
     loader.load_artists(catalog, FULL)
