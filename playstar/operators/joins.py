@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 
 def new_rows(src: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``src`` whose key is not in ``target`` (a left anti-join)."""
-    return src.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Rows of ``src`` whose key is not in ``target`` (a left anti-join; a
+    key held by several target rows still removes the source row once)."""
+    return src.join(target.select(*keys), list(keys), "left_anti")
 
 
 def song_lookup(songs: DataFrame, artists: DataFrame, on: str = "artist_id") -> DataFrame:

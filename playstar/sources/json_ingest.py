@@ -28,9 +28,11 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def _extract(v: Column, field: T.StructField) -> tuple[Column, Column]:
-    """(typed value, conversion failed) for one top-level key."""
-    path = f"$.{field.name}"
+def _extract(v: Column, field: T.StructField, path: str | None = None
+             ) -> tuple[Column, Column]:
+    """(typed value, conversion failed) for one key; ``path`` is a JSON path
+    such as ``$.user.id`` (default: the top-level key named like the column)."""
+    path = path or f"$.{field.name}"
     text = blank_to_null(F.try_variant_get(v, path, "string"))
     if isinstance(field.dataType, T.StringType):
         return text, F.lit(False)
@@ -41,11 +43,14 @@ def _extract(v: Column, field: T.StructField) -> tuple[Column, Column]:
     return F.when(text.isNotNull(), typed), failed
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -> DataFrame:
+def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
+                paths: dict[str, str] | None = None) -> DataFrame:
     """Parse non-empty JSON lines into ``schema`` columns plus ``_reason``.
 
     Other columns of ``lines`` (such as path and line number) are kept in
-    front.  Keys not in the schema are ignored; a missing key gives NULL.
+    front.  Each column reads the top-level key of its own name, or the JSON
+    path given for it in ``paths``.  Keys not in the schema are ignored; a
+    missing key gives NULL.
     """
     keep = [c for c in lines.columns if c != body]
     parsed = lines.where(F.col(body) != F.lit("")).select(
@@ -54,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body") -> D
     is_object = F.col("_v").isNotNull() & F.col("_obj")
     values, failures = [], []
     for field in schema.fields:
-        value, failed = _extract(F.col("_v"), field)
+        value, failed = _extract(F.col("_v"), field, (paths or {}).get(field.name))
         values.append(F.when(is_object, value).cast(field.dataType).alias(field.name))
         failures.append(failed)
     any_failed = F.lit(False)
@@ -77,3 +82,26 @@ def fail_on_bad_lines(parsed: DataFrame, what: str, column: str) -> DataFrame:
         *([F.lit(" at "), F.col("path"), F.lit(":"), F.col("line_no").cast("string")]
           if "path" in parsed.columns and "line_no" in parsed.columns else []))))
     return parsed.withColumn(column, F.coalesce(guard, F.col(column))).drop("_reason")
+
+
+def read_json_files(spark, root: str, schema: T.StructType, paths: dict[str, str] | None = None,
+                    glob: str = "*.json") -> DataFrame:
+    """Typed rows from every JSON-lines file under ``root`` (nested folders
+    included), with the source ``path`` and a ``_reason`` per line.
+
+    Files are read as text, one row per line, so a file of several objects
+    gives several rows and a malformed line is reported instead of hidden.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .text(root)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    return parse_lines(lines, schema, paths=paths)
+
+
+def list_files(spark, root: str, glob: str = "*") -> DataFrame:
+    """Inventory of the files under ``root``: path, size and modification
+    time.  The file contents are never read (the binary-file source prunes
+    the ``content`` column)."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob).load(root)
+            .select("path", "length", "modificationTime"))
