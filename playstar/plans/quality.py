@@ -17,7 +17,7 @@ from playstar.functions.timecols import from_epoch_ms, utc_date_of_ms
 from playstar.operators.checks import (
     audit_report, check_constraints, count_duplicate_keys, count_orphans,
 )
-from playstar.operators.joins import lookup
+from playstar.operators.joins import changed_rows, lookup
 from playstar.plans import star
 from playstar.plans.load import StarLoader, _warehouse, full_load
 from playstar.plans.staging import clean_logs, clean_page, clean_songs
@@ -235,18 +235,15 @@ def compact_listener_state(spark: SparkSession, source_dir: str,
 
 def detect_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known users whose stored level the users load will change."""
-    logs = clean_logs(read_input(spark, source_dir, "log_events"))
+    logs = clean_page(read_input(spark, source_dir, "log_events"), PLAY_PAGE)
     state = read_input(spark, source_dir, "listener_state")
     before = star.compact_state(state)
-    newest = star.compact_state(state.unionByName(star.user_rows(logs)))
-    b, n = before.alias("b"), newest.alias("n")
-    same = ((F.col("b.first_name") == F.col("n.first_name"))
-            & (F.col("b.last_name") == F.col("n.last_name"))
-            & (F.col("b.gender") == F.col("n.gender"))
-            & (F.col("b.level") != F.col("n.level")))
-    return b.join(n, "user_id").where(same).select(
-        "user_id", F.col("b.level").alias("old_level"), F.col("n.level").alias("new_level"),
-        F.col("n.start_time").alias("changed_at"))
+    newest = star.merge_latest(state, star.user_rows(logs), ["user_id"], "start_time",
+                               star.newest_order())
+    changes = changed_rows(before, newest, ["user_id"], ["first_name", "last_name", "gender"],
+                           "level")
+    return changes.join(newest.select("user_id", F.col("start_time").alias("changed_at")),
+                        "user_id")
 
 
 # ------------------------------------------------------------ constraints and audit

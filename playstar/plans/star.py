@@ -17,7 +17,7 @@ from playstar.operators.checks import assert_no_violations, check_constraints
 from playstar.operators.cleaning import filter_events, project
 from playstar.operators.dedupe import asc, dedupe, first_per_key, latest_per_key
 from playstar.operators.joins import lookup, new_rows, song_lookup
-from playstar.operators.loads import upsert
+from playstar.operators.loads import insert_new, merge_latest, upsert
 from playstar.operators.sequence import global_sequence
 from playstar.plans.staging import clean_logs, clean_page, clean_songs
 from playstar.schemas import PLAY_PAGE, SONGPLAYS, USERS
@@ -51,12 +51,13 @@ def artists_frame(clean_catalog: DataFrame) -> DataFrame:
 
 
 def insert_new_songs(stored: DataFrame, clean_catalog: DataFrame) -> DataFrame:
-    """Song rows to append: ids not yet stored."""
-    return new_rows(songs_frame(clean_catalog), stored, ["song_id"])
+    """Song rows to append: one per id not yet stored."""
+    rows = clean_catalog.select("song_id", "title", "artist_id", "year", "duration")
+    return insert_new(stored, rows, ["song_id"], ["title", "artist_id", "year", "duration"])
 
 
 def insert_new_artists(stored: DataFrame, clean_catalog: DataFrame) -> DataFrame:
-    """Artist rows to append: ids not yet stored."""
+    """Artist rows to append: one per id not yet stored."""
     return new_rows(artists_frame(clean_catalog), stored, ["artist_id"])
 
 
@@ -161,8 +162,8 @@ def merge_users(users_before: DataFrame, state: DataFrame, batch_rows: DataFrame
     first name, last name and gender are non-NULL and equal and both levels
     are non-NULL and differ.  New users get their newest row.
     """
-    new_state = compact_state(state.select(*STATE_COLUMNS).unionByName(
-        batch_rows.select(*STATE_COLUMNS)))
+    new_state = merge_latest(state.select(*STATE_COLUMNS), batch_rows, ["user_id"],
+                             "start_time", newest_order())
     users = upsert(users_before.select(*USER_COLUMNS), new_state.select(*USER_COLUMNS),
                    ["user_id"], "level", ["first_name", "last_name", "gender"])
     return users, new_state
