@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstar.operators.sequence import global_sequence
 from playstar.session import ensure_checkpoint_dir
 
 
@@ -37,7 +38,29 @@ def _chunked(edges: DataFrame, entity: str, item: str, chunk: int) -> DataFrame:
 def co_occurrence(edges: DataFrame, entity: str, item: str, chunk: int = 512,
                   min_count: int = 1) -> DataFrame:
     """(item_a, item_b, n): for item_a < item_b, the number of distinct
-    entities linked to both, keeping pairs with ``n >= min_count``."""
+    entities linked to both, keeping pairs with ``n >= min_count``.
+
+    Items are replaced by dense integer codes (numbered in item order, so
+    code order is item order) while pairs are formed and counted; the pair
+    rows are the bulk of the work and compare and hash faster as integers.
+    """
+    distinct = edges.select(entity, item).where(
+        F.col(entity).isNotNull() & F.col(item).isNotNull()).distinct()
+    # An item linked to fewer than min_count entities cannot reach min_count
+    # with any partner, so it never enters the pair step.
+    degree = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("_deg"))
+    items = degree.where(F.col("_deg") >= min_count).select(item)
+    codes = global_sequence(items, [item], start=0, name="_code")
+    coded = distinct.join(codes, item).select(entity, F.col("_code").alias("_item"))
+    pairs = _co_occurrence_codes(coded, entity, "_item", chunk, min_count)
+    names_a = codes.select(F.col("_code").alias("item_a"), F.col(item).alias("_name_a"))
+    names_b = codes.select(F.col("_code").alias("item_b"), F.col(item).alias("_name_b"))
+    return (pairs.join(names_a, "item_a").join(names_b, "item_b")
+            .select(F.col("_name_a").alias("item_a"), F.col("_name_b").alias("item_b"), "n"))
+
+
+def _co_occurrence_codes(edges: DataFrame, entity: str, item: str, chunk: int,
+                         min_count: int) -> DataFrame:
     e = _chunked(edges, entity, item, chunk)
     # Each edge meets every chunk of its entity: the left copy is keyed by
     # (own chunk, other chunk), the right copy by (other chunk, own chunk).
