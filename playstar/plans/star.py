@@ -99,16 +99,21 @@ def fact_candidates(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
 
 
 def fact_rows(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
-              page: str | None = PLAY_PAGE, arrival: Sequence[str] = ()) -> DataFrame:
+              page: str | None = PLAY_PAGE, arrival: Sequence[str] = (),
+              keys: Sequence[str] = FACT_KEY) -> DataFrame:
     """One row per (start_time, user_id, session_id), the smallest by the
     fact tie order; without songplay_id.  Keeps ``ts`` for numbering.
 
     ``arrival`` columns (such as the source file name) order the candidates
     before the tie order, so rows from an earlier file win: several files
-    processed together give the same rows as one file at a time.
+    processed together give the same rows as one file at a time.  ``keys``
+    may name another set of columns to deduplicate on (for example all play
+    columns but the session, which merges sessions and can break the unique
+    key); the default is the fact's unique key.
     """
     cands = fact_candidates(clean_log, songs, artists, page, arrival)
-    kept = dedupe(cands, list(FACT_KEY), [*arrival, *FACT_PREFER])
+    prefer = [c for c in (*arrival, *FACT_PREFER) if c not in keys]
+    kept = dedupe(cands, list(keys), prefer)
     return kept.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], "ts")
 
 
@@ -119,11 +124,16 @@ def assert_fact_rules(rows: DataFrame) -> None:
     assert_no_violations(report, "songplays load")
 
 
-def number_fact(rows: DataFrame, start: int = 1) -> DataFrame:
+def number_fact(rows: DataFrame, start: int = 1, as_long: bool = False) -> DataFrame:
     """Number rows n = start, start+1, ... by the unique key and build
-    songplay_id from the digits of n followed by the digits of ts."""
+    songplay_id from the digits of n followed by the digits of ts.
+
+    ``as_long`` casts the id to BIGINT, which overflows (fails under ANSI
+    mode) once n has more than about six digits with 13-digit event times.
+    """
     numbered = global_sequence(rows, list(FACT_KEY), start=start, name="_n")
-    return numbered.select(surrogate_key("_n", "ts").alias("songplay_id"),
+    key = surrogate_key("_n", "ts")
+    return numbered.select((key.cast("long") if as_long else key).alias("songplay_id"),
                            *[c for c in FACT_COLUMNS if c != "songplay_id"])
 
 
