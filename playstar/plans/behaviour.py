@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstar.functions.timecols import utc_date_of_ms
+from playstar.functions.timecols import from_epoch_ms, utc_date_of_ms
 from playstar.operators.ordered import with_position, with_previous
 from playstar.plans.staging import clean_logs
 from playstar.schemas import PLAY_PAGE
@@ -133,3 +133,24 @@ def level_conversions_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.groupBy(utc_date_of_ms("valid_from").alias("change_date")).agg(
         F.count_if(up).alias("upgrades"), F.count_if(down).alias("downgrades"),
         F.count_if(~up & ~down).alias("other"))
+
+
+def user_level_scd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users dimension with history: one row per level period of each
+    listener who played, with the listener's stored names and gender and
+    the period's validity range (``valid_to`` NULL and ``is_current`` true
+    for the open period).  Joins a play to the level its user had then,
+    which the users table, keeping only the current level, cannot."""
+    from playstar.plans import star
+
+    logs = _logs(spark, source_dir)
+    state = read_input(spark, source_dir, "listener_state")
+    users, _ = star.merge_users(star.compact_state(state).select(*star.USER_COLUMNS), state,
+                                star.user_rows(logs))
+    periods = level_history(logs)
+    return periods.join(users.select("user_id", "first_name", "last_name", "gender"), "user_id",
+                        "left").select(
+        "user_id", "first_name", "last_name", "gender", "level",
+        from_epoch_ms("valid_from").alias("valid_from"),
+        from_epoch_ms("valid_to").alias("valid_to"),
+        F.col("valid_to").isNull().alias("is_current"))

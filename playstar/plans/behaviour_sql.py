@@ -3,7 +3,7 @@ used by tests to check the Spark jobs in DuckDB."""
 
 from __future__ import annotations
 
-from playstar.plans.star_sql import STAGING_CTES
+from playstar.plans.star_sql import STAGING_CTES, USER_CTES
 
 _W = f"WITH {STAGING_CTES}"
 
@@ -51,7 +51,7 @@ SELECT userId AS user_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day,
   count(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM clean_logs WHERE level = 'free' AND page IN ('Roll Advert', 'NextSong') GROUP BY 1, 2"""
 
-_HISTORY_CTES = f"""{_W},
+_HISTORY_TAIL = """
 points AS (SELECT userId AS user_id, ts, max(level) AS level FROM clean_logs
            WHERE page = 'NextSong' AND level IS NOT NULL GROUP BY 1, 2),
 marked AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts) AS prev_level
@@ -65,6 +65,7 @@ history AS (SELECT user_id, level, valid_from,
               lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to, plays,
               lag(level) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_level
             FROM periods)"""
+_HISTORY_CTES = f"{_W},{_HISTORY_TAIL}"
 
 USER_LEVEL_HISTORY_SQL = f"""{_HISTORY_CTES}
 SELECT user_id, level, valid_from, valid_to, plays FROM history"""
@@ -76,3 +77,9 @@ SELECT CAST(make_timestamp(valid_from * 1000) AS DATE) AS change_date,
   count(*) FILTER (WHERE NOT (from_level = 'free' AND level = 'paid')
                      AND NOT (from_level = 'paid' AND level = 'free')) AS other
 FROM history WHERE from_level IS NOT NULL GROUP BY 1"""
+
+USER_LEVEL_SCD_SQL = f"""WITH {USER_CTES},{_HISTORY_TAIL}
+SELECT h.user_id, u.first_name, u.last_name, u.gender, h.level,
+  make_timestamp(h.valid_from * 1000) AS valid_from,
+  make_timestamp(h.valid_to * 1000) AS valid_to, h.valid_to IS NULL AS is_current
+FROM history h LEFT JOIN users u ON h.user_id = u.user_id"""

@@ -229,6 +229,25 @@ def song_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("listeners")))
 
 
+def skip_rate_by_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per matched song: plays, plays followed by another play in the same
+    session, and skips, the followed plays whose next play started before
+    the song's catalogue duration had elapsed; skip_rate = skips / followed."""
+    inputs, fact = _fact(spark, source_dir)
+    w = Window.partitionBy("user_id", "session_id").orderBy("start_time")
+    nxt = fact.select("song_id", "start_time", F.lead("start_time").over(w).alias("_next"))
+    durations = inputs.songs.select("song_id", F.col("duration").alias("_dur"))
+    plays = nxt.where(F.col("song_id").isNotNull()).join(durations, "song_id", "left")
+    gap_ms = F.timestamp_diff("MILLISECOND", F.col("start_time"), F.col("_next"))
+    skipped = F.col("_next").isNotNull() & (gap_ms < F.col("_dur") * 1000)
+    agg = plays.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("plays"), F.count("_next").alias("followed"),
+        F.count_if(skipped).alias("skips"))
+    return agg.select("song_id", "plays", "followed", "skips",
+                      F.when(F.col("followed") > 0, F.col("skips") / F.col("followed"))
+                      .cast("double").alias("skip_rate"))
+
+
 # ------------------------------------------------------------ denormalised fact
 
 def star_join_plays(spark: SparkSession, source_dir: str) -> DataFrame:

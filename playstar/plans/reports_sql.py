@@ -126,3 +126,17 @@ SELECT f.*, s.title AS song_title, s.year AS song_year, s.duration AS song_durat
 FROM fact f LEFT JOIN songs s ON f.song_id = s.song_id
   LEFT JOIN artists a ON f.artist_id = a.artist_id
   LEFT JOIN users u ON f.user_id = u.user_id"""
+
+SKIP_RATE_BY_SONG_SQL = f"""{_W},
+nxt AS (SELECT song_id, start_time, lead(start_time) OVER (PARTITION BY user_id, session_id
+          ORDER BY start_time) AS next_start FROM fact),
+p AS (SELECT n.*, s.duration FROM nxt n LEFT JOIN songs s ON n.song_id = s.song_id
+      WHERE n.song_id IS NOT NULL)
+SELECT song_id, count(*) AS plays, count(next_start) AS followed,
+  count(*) FILTER (WHERE next_start IS NOT NULL
+                     AND epoch_ms(next_start) - epoch_ms(start_time) < duration * 1000) AS skips,
+  CASE WHEN count(next_start) > 0 THEN
+    CAST(count(*) FILTER (WHERE next_start IS NOT NULL
+           AND epoch_ms(next_start) - epoch_ms(start_time) < duration * 1000) AS DOUBLE)
+    / count(next_start) END AS skip_rate
+FROM p GROUP BY song_id"""

@@ -27,6 +27,7 @@ CASES = [
     (behaviour.advert_exposure, b.ADVERT_EXPOSURE_SQL),
     (behaviour.user_level_history, b.USER_LEVEL_HISTORY_SQL),
     (behaviour.level_conversions_by_day, b.LEVEL_CONVERSIONS_BY_DAY_SQL),
+    (behaviour.user_level_scd, b.USER_LEVEL_SCD_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ CASES = [
     (reports.top_songs_per_location, q.TOP_SONGS_PER_LOCATION_SQL),
     (reports.song_transitions, q.SONG_TRANSITIONS_SQL),
     (reports.star_join_plays, q.STAR_JOIN_PLAYS_SQL),
+    (reports.skip_rate_by_song, q.SKIP_RATE_BY_SONG_SQL),
 ]
 
 
