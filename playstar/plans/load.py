@@ -36,6 +36,17 @@ class LoadInterrupted(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash between writes."""
 
 
+def within_range(stored: DataFrame, rows: DataFrame, col: str) -> DataFrame:
+    """``stored`` rows whose ``col`` lies within the range of ``rows`` (one
+    small aggregation over ``rows``), as a filter Parquet can skip files with."""
+    lo, hi = rows.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return stored.where(F.lit(False))
+    # Zone-less bounds are passed as text so no time zone touches them.
+    return stored.where(F.col(col).between(F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"),
+                                           F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
+
+
 def run_concurrently(steps: list[Callable[[], None]]) -> None:
     """Run independent load steps from separate driver threads; re-raise the
     first failure after all have finished."""
@@ -131,7 +142,10 @@ class StarLoader:
         stored = self.wh.read_or_empty(SONGPLAYS.name)
         rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page,
                               arrival)
-        fresh = star.new_fact_rows(rows, stored)
+        # Only stored plays inside the batch's time range can share a key
+        # with it; the range filter reaches the Parquet scan, so a daily
+        # batch does not read the whole fact.
+        fresh = star.new_fact_rows(rows, within_range(stored, rows, "start_time"))
         numbered = star.number_fact(fresh, start=stored.count() + 1)
         self._write(SONGPLAYS.name, numbered, label, checked=True)
 
@@ -140,8 +154,12 @@ class StarLoader:
         a run that stopped between the fact and time writes is repaired."""
         if self._done(TIME.name, label):
             return
-        fact = self.wh.read(SONGPLAYS.name)
-        self._write(TIME.name, star.insert_new_times(self.wh.read_or_empty(TIME.name), fact), label)
+        # The fact rows this batch stored; without them (a fact written by
+        # other means), the whole stored fact.
+        fact = (self.wh.read_write(SONGPLAYS.name, label) if self._done(SONGPLAYS.name, label)
+                else self.wh.read(SONGPLAYS.name))
+        stored = within_range(self.wh.read_or_empty(TIME.name), fact, "start_time")
+        self._write(TIME.name, star.insert_new_times(stored, fact), label)
 
     def load_batch(self, raw_logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
         """Stage one log batch, then users, the fact and time.

@@ -173,6 +173,9 @@ def test_session_time_zone_does_not_change_the_fact(spark, source):
         after_rows = load.build_songplays(spark, source)
         assert _fact(after_rows) == before
         assert sorted(r.start_time for r in after_rows.collect()) == times
+        root = tempfile.mkdtemp(prefix="playstar-wh-")
+        assert _fact(load.load_daily_batches(spark, source, warehouse=root)) == EXPECTED_FACT
+        assert Warehouse(spark, root).read("time").count() == 5
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
