@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.functions.timecols import from_epoch_ms
 from playstar.operators.checks import guard_rules, run_guarded
 from playstar.plans import star
 from playstar.plans.staging import clean_logs, clean_page, clean_songs
@@ -140,13 +141,17 @@ class StarLoader:
         if self._done(SONGPLAYS.name, label):
             return
         stored = self.wh.read_or_empty(SONGPLAYS.name)
+        stored_rows = stored.count()
         rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page,
                               arrival)
-        # Only stored plays inside the batch's time range can share a key
-        # with it; the range filter reaches the Parquet scan, so a daily
-        # batch does not read the whole fact.
-        fresh = star.new_fact_rows(rows, within_range(stored, rows, "start_time"))
-        numbered = star.number_fact(fresh, start=stored.count() + 1)
+        if stored_rows:
+            # Only stored plays inside the batch's event-time range can share
+            # a key with it; the range comes from a scan of the batch's event
+            # times and reaches the fact's Parquet scan as a filter, so a
+            # daily batch does not read the whole fact.
+            times = logs.select(from_epoch_ms("ts").alias("start_time"))
+            rows = star.new_fact_rows(rows, within_range(stored, times, "start_time"))
+        numbered = star.number_fact(rows, start=stored_rows + 1)
         self._write(SONGPLAYS.name, numbered, label, checked=True)
 
     def load_time(self, label: str) -> None:
@@ -158,7 +163,9 @@ class StarLoader:
         # other means), the whole stored fact.
         fact = (self.wh.read_write(SONGPLAYS.name, label) if self._done(SONGPLAYS.name, label)
                 else self.wh.read(SONGPLAYS.name))
-        stored = within_range(self.wh.read_or_empty(TIME.name), fact, "start_time")
+        stored = self.wh.read_or_empty(TIME.name)
+        if self.wh.exists(TIME.name) and self.wh.live_segments(TIME.name):
+            stored = within_range(stored, fact, "start_time")
         self._write(TIME.name, star.insert_new_times(stored, fact), label)
 
     def load_batch(self, raw_logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
