@@ -259,7 +259,9 @@ def star_join_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     state = inputs.state()
     users, _ = star.merge_users(star.compact_state(state).select(*star.USER_COLUMNS), state,
                                 star.user_rows(inputs.logs))
-    time = fact.select("start_time").distinct().select("start_time", *calendar_parts("start_time"))
+    # The time dimension holds every start time of the fact, and its parts
+    # are functions of start_time, so they are computed in place instead of
+    # joining the fact to a table as large as itself.
     return star_join(fact, [
         (inputs.songs, "song_id", {"title": "song_title", "year": "song_year",
                                    "duration": "song_duration"}),
@@ -268,5 +270,4 @@ def star_join_plays(spark: SparkSession, source_dir: str) -> DataFrame:
                                        "longitude": "artist_longitude"}),
         (users, "user_id", {"first_name": "user_first_name", "last_name": "user_last_name",
                             "gender": "user_gender", "level": "user_level"}),
-        (time, "start_time", {c: c for c in ("hour", "day", "week", "month", "year", "weekday")}),
-    ])
+    ]).select("*", *calendar_parts("start_time"))

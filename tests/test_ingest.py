@@ -6,7 +6,7 @@ from playstar.plans import ingest
 from playstar.plans import ingest_sql as q
 from playstar.schemas import STAGING_LOGS
 from playstar.sources.json_ingest import parse_lines
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (ingest.list_source_files, q.LIST_SOURCE_FILES_SQL),

@@ -7,7 +7,7 @@ from playstar.plans import behaviour, quality
 from playstar.plans import behaviour_sql as b
 from playstar.plans import quality_sql as q
 from playstar.plans import star_sql as s
-from tests.oracle import assert_same, duck, rows_of_spark
+from tests.sql_compare import assert_same, duck, rows_of_spark
 
 CASES = [
     (quality.dedupe_raw_events, q.DEDUPE_RAW_EVENTS_SQL),

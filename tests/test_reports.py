@@ -4,7 +4,7 @@ import pytest
 
 from playstar.plans import reports
 from playstar.plans import reports_sql as q
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 CASES = [
     (reports.user_listening_summary, q.USER_LISTENING_SUMMARY_SQL),

@@ -12,7 +12,7 @@ from playstar.schemas import STAGING_LOGS, STAGING_SONGS
 from playstar.sources.inputs import read_input
 from playstar.sources.json_ingest import list_files, parse_lines, read_json_files
 from playstar.sources.warehouse import Warehouse
-from tests.oracle import rows_of_spark
+from tests.sql_compare import rows_of_spark
 
 
 def _write_files(spark, source, folder, prefix):

@@ -4,7 +4,7 @@ import pytest
 
 from playstar.plans import load, staging
 from playstar.plans import star_sql as q
-from tests.oracle import assert_same
+from tests.sql_compare import assert_same
 
 
 @pytest.mark.parametrize("job, sql", [
