@@ -154,3 +154,28 @@ def user_level_scd(spark: SparkSession, source_dir: str) -> DataFrame:
         from_epoch_ms("valid_from").alias("valid_from"),
         from_epoch_ms("valid_to").alias("valid_to"),
         F.col("valid_to").isNull().alias("is_current"))
+
+
+# Pages of a visit that make up its path.
+PATH_LENGTH = 5
+
+
+def session_page_paths(spark: SparkSession, source_dir: str, length: int = PATH_LENGTH
+                       ) -> DataFrame:
+    """The most common ways a visit starts: per app session the first
+    ``length`` pages in event order joined with ' > ', counted over sessions
+    and listeners.  Only the first pages of each session are kept before
+    the shuffle, so a very long session costs no more than a short one."""
+    logs = _logs(spark, source_dir)
+    order = [F.col("ts"), F.col("itemInSession").try_cast("int").asc_nulls_last(),
+             F.col("page").asc_nulls_last()]
+    w = Window.partitionBy("userId", "sessionId").orderBy(*order)
+    first = (logs.withColumn("_step", F.row_number().over(w))
+             .where(F.col("_step") <= length))
+    paths = first.groupBy("userId", "sessionId").agg(
+        F.sort_array(F.collect_list(F.struct("_step", F.coalesce("page", F.lit("?"))
+                                             .alias("page")))).alias("_steps"))
+    joined = paths.select("userId", F.array_join(F.col("_steps.page"), " > ").alias("path"),
+                          F.size("_steps").alias("steps"))
+    return joined.groupBy("path", "steps").agg(
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("userId").alias("listeners"))

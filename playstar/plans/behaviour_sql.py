@@ -83,3 +83,15 @@ SELECT h.user_id, u.first_name, u.last_name, u.gender, h.level,
   make_timestamp(h.valid_from * 1000) AS valid_from,
   make_timestamp(h.valid_to * 1000) AS valid_to, h.valid_to IS NULL AS is_current
 FROM history h LEFT JOIN users u ON h.user_id = u.user_id"""
+
+SESSION_PAGE_PATHS_SQL = f"""{_W},
+steps AS (SELECT userId, sessionId, coalesce(page, '?') AS page,
+            row_number() OVER (PARTITION BY userId, sessionId
+              ORDER BY ts, TRY_CAST(itemInSession AS INTEGER) ASC NULLS LAST,
+                page ASC NULLS LAST) AS step
+          FROM clean_logs),
+paths AS (SELECT userId, sessionId, string_agg(page, ' > ' ORDER BY step) AS path,
+            CAST(count(*) AS INTEGER) AS steps
+          FROM steps WHERE step <= 5 GROUP BY 1, 2)
+SELECT path, steps, count(*) AS sessions, count(DISTINCT userId) AS listeners
+FROM paths GROUP BY 1, 2"""

@@ -28,6 +28,7 @@ CASES = [
     (behaviour.user_level_history, b.USER_LEVEL_HISTORY_SQL),
     (behaviour.level_conversions_by_day, b.LEVEL_CONVERSIONS_BY_DAY_SQL),
     (behaviour.user_level_scd, b.USER_LEVEL_SCD_SQL),
+    (behaviour.session_page_paths, b.SESSION_PAGE_PATHS_SQL),
 ]
 
 
