@@ -27,10 +27,18 @@ SINGLE_TASK_ROWS = 1_000_000
 def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1,
                     name: str = "n", num_partitions: int | None = None,
                     single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """See :func:`numbered_rows`; returns only the numbered rows."""
+    return numbered_rows(df, order, start, name, num_partitions, single_task_rows)[0]
+
+
+def numbered_rows(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1,
+                  name: str = "n", num_partitions: int | None = None,
+                  single_task_rows: int = SINGLE_TASK_ROWS) -> tuple[DataFrame, int]:
     """Add column ``name`` numbering all rows ``start, start+1, ...`` by ``order``.
 
-    ``order`` must be a total order over the rows for the result to be
-    deterministic.  The returned DataFrame is backed by a reliable
+    Returns the numbered rows and their count.  ``order`` must be a total
+    order over the rows for the result to be deterministic.  The returned
+    DataFrame is backed by a reliable
     checkpoint, so later actions see the same numbers.  Inputs measured at
     no more than ``single_task_rows`` rows (such as one small incremental
     batch) are numbered with one ordered window instead, which saves the
@@ -41,9 +49,10 @@ def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | C
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     base = start if isinstance(start, Column) else F.lit(start)
     fixed = df.checkpoint(eager=True)
-    if fixed.count() <= single_task_rows:
+    total = fixed.count()
+    if total <= single_task_rows:
         return fixed.withColumn(name, (base - 1 + F.row_number().over(Window.orderBy(*cols)))
-                                .cast("long"))
+                                .cast("long")), total
     df = fixed
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *cols)
@@ -61,4 +70,4 @@ def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | C
         (base + F.coalesce(F.col("_off"), F.lit(0))
          + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))).cast("long").alias(name),
     )
-    return numbered
+    return numbered, total

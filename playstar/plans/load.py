@@ -74,17 +74,18 @@ class StarLoader:
 
     # ------------------------------------------------------------ helpers
 
-    def _write(self, name: str, df: DataFrame, label: str, checked: bool = False) -> None:
+    def _write(self, name: str, df: DataFrame, label: str, checked: bool = False,
+               rows: int | None = None) -> None:
         """Write one segment; with ``checked`` the table's required-column and
         length rules are enforced inside the write job itself."""
         spec = self.wh.specs[name]
         keys = spec.sort_keys if self.sorted_writes else None
         if checked:
             guarded = guard_rules(df, [c for c in spec.required if c in df.columns], spec.max_lengths)
-            run_guarded(lambda: self.wh.write(name, guarded, label, sort_keys=keys or None),
-                        f"{name} load")
+            run_guarded(lambda: self.wh.write(name, guarded, label, sort_keys=keys or None,
+                                              rows=rows), f"{name} load")
         else:
-            self.wh.write(name, df, label, sort_keys=keys or None)
+            self.wh.write(name, df, label, sort_keys=keys or None, rows=rows)
         if self.stop_after == (label, name):
             raise LoadInterrupted(f"stopped after {name} of {label}")
 
@@ -141,7 +142,7 @@ class StarLoader:
         if self._done(SONGPLAYS.name, label):
             return
         stored = self.wh.read_or_empty(SONGPLAYS.name)
-        stored_rows = stored.count()
+        stored_rows = self.wh.count(SONGPLAYS.name)
         rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page,
                               arrival)
         if stored_rows:
@@ -151,8 +152,8 @@ class StarLoader:
             # daily batch does not read the whole fact.
             times = logs.select(from_epoch_ms("ts").alias("start_time"))
             rows = star.new_fact_rows(rows, within_range(stored, times, "start_time"))
-        numbered = star.number_fact(rows, start=stored_rows + 1)
-        self._write(SONGPLAYS.name, numbered, label, checked=True)
+        numbered, total = star.numbered_fact_rows(rows, start=stored_rows + 1)
+        self._write(SONGPLAYS.name, numbered, label, checked=True, rows=total)
 
     def load_time(self, label: str) -> None:
         """Derive new start times from the stored fact, not from staging, so

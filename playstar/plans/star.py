@@ -18,7 +18,7 @@ from playstar.operators.cleaning import filter_events, project
 from playstar.operators.dedupe import asc, dedupe, first_per_key, latest_per_key
 from playstar.operators.joins import lookup, new_rows, song_lookup
 from playstar.operators.loads import insert_new, merge_latest, upsert
-from playstar.operators.sequence import global_sequence
+from playstar.operators.sequence import numbered_rows
 from playstar.plans.staging import clean_logs, clean_page, clean_songs
 from playstar.schemas import PLAY_PAGE, SONGPLAYS, USERS
 from playstar.sources.inputs import read_input
@@ -125,16 +125,22 @@ def assert_fact_rules(rows: DataFrame) -> None:
 
 
 def number_fact(rows: DataFrame, start: int = 1, as_long: bool = False) -> DataFrame:
+    """:func:`numbered_fact_rows` without the row count."""
+    return numbered_fact_rows(rows, start, as_long)[0]
+
+
+def numbered_fact_rows(rows: DataFrame, start: int = 1, as_long: bool = False
+                       ) -> tuple[DataFrame, int]:
     """Number rows n = start, start+1, ... by the unique key and build
     songplay_id from the digits of n followed by the digits of ts.
 
     ``as_long`` casts the id to BIGINT, which overflows (fails under ANSI
     mode) once n has more than about six digits with 13-digit event times.
     """
-    numbered = global_sequence(rows, list(FACT_KEY), start=start, name="_n")
+    numbered, total = numbered_rows(rows, list(FACT_KEY), start=start, name="_n")
     key = surrogate_key("_n", "ts")
     return numbered.select((key.cast("long") if as_long else key).alias("songplay_id"),
-                           *[c for c in FACT_COLUMNS if c != "songplay_id"])
+                           *[c for c in FACT_COLUMNS if c != "songplay_id"]), total
 
 
 def new_fact_rows(rows: DataFrame, stored_fact: DataFrame | None) -> DataFrame:

@@ -29,6 +29,7 @@ from playstar.schemas import SPECS, TableSpec
 DROP_LABEL = "dropped"
 DROP_MARKER = "_DROPPED"
 SUCCESS = "_SUCCESS"
+ROWS_MARKER = "_ROWS_"
 
 
 class TableMissing(LookupError):
@@ -42,6 +43,7 @@ class Segment:
     path: str
     complete: bool
     dropped: bool
+    rows: int | None = None
 
 
 class Warehouse:
@@ -73,6 +75,10 @@ class Warehouse:
         dirs = self._glob(f"{base}/*")
         done = {p.rsplit("/", 2)[-2] for p in self._glob(f"{base}/*/{SUCCESS}")}
         dropped = {p.rsplit("/", 2)[-2] for p in self._glob(f"{base}/*/{DROP_MARKER}")}
+        counted = {}
+        for p in self._glob(f"{base}/*/{ROWS_MARKER}*"):
+            seg_dir, marker = p.rsplit("/", 2)[-2:]
+            counted[seg_dir] = int(marker[len(ROWS_MARKER):])
         out = []
         for path in dirs:
             dir_name = path.rsplit("/", 1)[-1]
@@ -81,7 +87,7 @@ class Warehouse:
                 continue
             is_drop = dir_name in dropped
             out.append(Segment(int(head), label, f"{base}/{dir_name}",
-                               is_drop or dir_name in done, is_drop))
+                               is_drop or dir_name in done, is_drop, counted.get(dir_name)))
         self._cache[name] = sorted(out, key=lambda s: s.seq)
         return self._cache[name]
 
@@ -144,7 +150,16 @@ class Warehouse:
             return self.spark.createDataFrame([], self.specs[name].schema)
 
     def count(self, name: str) -> int:
-        return self.read(name).count() if self.exists(name) else 0
+        """Row count; from the segments' recorded counts when every live
+        segment has one, else by a Spark count."""
+        if not self.exists(name):
+            return 0
+        live = self.live_segments(name)
+        if self.specs[name].kind == "snapshot":
+            live = live[-1:]
+        if all(s.rows is not None for s in live):
+            return sum(s.rows for s in live)
+        return self.read(name).count()
 
     # ------------------------------------------------------------ writing
 
@@ -154,11 +169,13 @@ class Warehouse:
         return f"{self.table_path(name)}/{seq:08d}-{label}"
 
     def write(self, name: str, df: DataFrame, label: str = "w",
-              sort_keys: Sequence[str] | None = None) -> str:
+              sort_keys: Sequence[str] | None = None, rows: int | None = None) -> str:
         """Write ``df`` as a new segment (an append, or a new snapshot).
 
         With ``sort_keys`` the rows are range-partitioned and sorted on them
         so each file covers one key range and readers can skip files.
+        ``rows``, when the caller knows it, is recorded with the segment so
+        later counts need no Spark job.
         """
         spec = self.specs[name]
         out = conform(df, spec.schema)
@@ -167,6 +184,8 @@ class Warehouse:
         path = self._next_path(name, label)
         self._cache.pop(name, None)
         out.write.mode("errorifexists").parquet(path)
+        if rows is not None:
+            self._fs.create(self._Path(f"{path}/{ROWS_MARKER}{rows}")).close()
         return path
 
     def create(self, name: str) -> None:
