@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.timecols import calendar_parts, day_of_week_sunday0, iso_week_monday
+from playstar.operators.ordered import with_previous
 from playstar.operators.ranking import top_k_per_group, top_k_with_ties
 from playstar.plans import star
 from playstar.plans.star import StarInputs
@@ -220,9 +221,13 @@ def song_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often one song directly follows another within a session."""
     _, fact = _fact(spark, source_dir)
     # start_time is unique within a (user, session) because it is part of
-    # the fact's unique key, so it orders a session's plays totally.
-    w = Window.partitionBy("user_id", "session_id").orderBy("start_time")
-    pairs = fact.select("user_id", F.lag("song_id").over(w).alias("from_song_id"),
+    # the fact's unique key, so it orders a session's plays totally.  The
+    # previous play is found per (user, session, day) with day boundaries
+    # carried by per-day summaries, so one huge session is not one task.
+    rows = fact.select("user_id", "session_id", "start_time", "song_id")
+    prev = with_previous(rows, ["user_id", "session_id"], "start_time",
+                         F.to_date("start_time"), ["song_id"])
+    pairs = prev.select("user_id", F.col("prev_song_id").alias("from_song_id"),
                         F.col("song_id").alias("to_song_id"))
     return (pairs.where(F.col("from_song_id").isNotNull() & F.col("to_song_id").isNotNull())
             .groupBy("from_song_id", "to_song_id").agg(
@@ -234,15 +239,24 @@ def skip_rate_by_song(spark: SparkSession, source_dir: str) -> DataFrame:
     session, and skips, the followed plays whose next play started before
     the song's catalogue duration had elapsed; skip_rate = skips / followed."""
     inputs, fact = _fact(spark, source_dir)
-    w = Window.partitionBy("user_id", "session_id").orderBy("start_time")
-    nxt = fact.select("song_id", "start_time", F.lead("start_time").over(w).alias("_next"))
-    durations = inputs.songs.select("song_id", F.col("duration").alias("_dur"))
-    plays = nxt.where(F.col("song_id").isNotNull()).join(durations, "song_id", "left")
-    gap_ms = F.timestamp_diff("MILLISECOND", F.col("start_time"), F.col("_next"))
-    skipped = F.col("_next").isNotNull() & (gap_ms < F.col("_dur") * 1000)
-    agg = plays.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.count("_next").alias("followed"),
-        F.count_if(skipped).alias("skips"))
+    rows = fact.select("user_id", "session_id", "start_time", "song_id")
+    prev = with_previous(rows, ["user_id", "session_id"], "start_time",
+                         F.to_date("start_time"), ["song_id", "start_time"])
+    # Each play with a predecessor in its session is the "next play" of that
+    # predecessor; the outcome is credited to the predecessor's song.
+    durations = inputs.songs.select(F.col("song_id").alias("prev_song_id"),
+                                    F.col("duration").alias("_dur"))
+    followed = (prev.where(F.col("prev_song_id").isNotNull())
+                .join(durations, "prev_song_id", "left")
+                .select(F.col("prev_song_id").alias("song_id"),
+                        (F.timestamp_diff("MILLISECOND", F.col("prev_start_time"),
+                                          F.col("start_time")) < F.col("_dur") * 1000)
+                        .alias("_skip")))
+    outcome = followed.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("followed"), F.count_if(F.col("_skip")).alias("skips"))
+    plays = (rows.where(F.col("song_id").isNotNull()).groupBy("song_id")
+             .agg(F.count(F.lit(1)).alias("plays")))
+    agg = plays.join(outcome, "song_id", "left").na.fill(0, ["followed", "skips"])
     return agg.select("song_id", "plays", "followed", "skips",
                       F.when(F.col("followed") > 0, F.col("skips") / F.col("followed"))
                       .cast("double").alias("skip_rate"))
