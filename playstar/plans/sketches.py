@@ -15,8 +15,9 @@ from playstar.plans.star import StarInputs
 from playstar.session import ensure_checkpoint_dir
 
 # Relative standard deviation of the per-song and per-day distinct-count
-# sketches.
-SONG_LISTENERS_RSD = 0.01
+# sketches.  Per song, 2 % (4,096 registers, a few KB per song) keeps 95 % of
+# estimates within 5 %; the few per-day groups afford 0.5 % for a 2 % bound.
+SONG_LISTENERS_RSD = 0.02
 DAILY_LISTENERS_RSD = 0.005
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
