@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playstar.functions.timecols import from_epoch_ms
 from playstar.operators.checks import guard_rules, run_guarded
 from playstar.plans import star
-from playstar.plans.staging import clean_logs, clean_page, clean_songs
+from playstar.plans.staging import clean_logs, clean_page, clean_songs, validate_user_ids
 from playstar.schemas import (
     ALL_TABLES, ARTISTS, LISTENER_STATE, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS,
     STAGING_SONGS, TIME, USERS,
@@ -221,8 +221,9 @@ def build_songplays(spark: SparkSession, source_dir: str, warehouse: str | None
     """Load songs and artists, then the songplays fact from play events."""
     loader = StarLoader(_warehouse(spark, "build_songplays", warehouse))
     _dimensions(loader, spark, source_dir)
-    logs = clean_page(read_input(spark, source_dir, "log_events"), PLAY_PAGE)
-    loader.load_songplays(logs, INITIAL)
+    raw = read_input(spark, source_dir, "log_events")
+    validate_user_ids(raw)
+    loader.load_songplays(clean_page(raw, PLAY_PAGE), INITIAL)
     return loader.wh.read(SONGPLAYS.name)
 
 
@@ -230,8 +231,9 @@ def build_users(spark: SparkSession, source_dir: str, warehouse: str | None = No
     """Load the users dimension from play events merged with the kept state."""
     loader = StarLoader(_warehouse(spark, "build_users", warehouse))
     loader.init_state(read_input(spark, source_dir, "listener_state"))
-    logs = clean_page(read_input(spark, source_dir, "log_events"), PLAY_PAGE)
-    loader.load_users(logs, "batch")
+    raw = read_input(spark, source_dir, "log_events")
+    validate_user_ids(raw)
+    loader.load_users(clean_page(raw, PLAY_PAGE), "batch")
     return loader.wh.read(USERS.name)
 
 
@@ -239,8 +241,9 @@ def build_time(spark: SparkSession, source_dir: str, warehouse: str | None = Non
     """Load the fact, then the time dimension from the stored fact."""
     loader = StarLoader(_warehouse(spark, "build_time", warehouse))
     _dimensions(loader, spark, source_dir)
-    loader.load_songplays(clean_page(read_input(spark, source_dir, "log_events"), PLAY_PAGE),
-                          INITIAL)
+    raw = read_input(spark, source_dir, "log_events")
+    validate_user_ids(raw)
+    loader.load_songplays(clean_page(raw, PLAY_PAGE), INITIAL)
     loader.load_time(INITIAL)
     return loader.wh.read(TIME.name)
 

@@ -29,6 +29,16 @@ def clean_logs(raw: DataFrame) -> DataFrame:
     return drop_null_keys(typed.select(*keep), LOG_KEYS)
 
 
+def validate_user_ids(raw: DataFrame) -> None:
+    """Fail when any non-blank userId of the log is not an integer.
+
+    One aggregation over the single column, so the check costs a narrow scan;
+    loads that only read one page call it to keep the rule for every row.
+    """
+    ids = blank_to_null(raw.select("userId"))
+    ids.select(strict_cast(F.col("userId"), "int", "userId").alias("_id")).agg(F.max("_id")).collect()
+
+
 def clean_page(raw: DataFrame, page: str) -> DataFrame:
     """Cleaned log rows of one page.
 

@@ -194,3 +194,12 @@ def test_source_folder_is_left_untouched(spark, source):
     before = sorted(os.listdir(source))
     load.run_full_load(spark, source)
     assert sorted(os.listdir(source)) == before
+
+
+def test_a_bad_user_id_on_any_page_stops_the_fact_load(spark):
+    folder = tempfile.mkdtemp(prefix="playstar-fixture-")
+    # A made-up non-play row whose user id is not a number.
+    _write_source(spark, folder, EVENTS[:1] + [(DAY1, "abc", 40, T, "free", None, None, None,
+                                                 "Home")])
+    with pytest.raises(Exception, match="userId"):
+        load.build_songplays(spark, folder)
