@@ -87,3 +87,18 @@ def test_normalized_song_match_brute_force(spark, sf01):
                       if t == norm(song) and a == norm(artist) and abs(d - length) <= 0.005)
         best = hits[0] if hits else (None, None)
         assert got[key] == (best[0], best[1], key in exact, n)
+
+
+@pytest.mark.parametrize("job, sql", [
+    (quality.dedupe_raw_events, q.DEDUPE_RAW_EVENTS_SQL),
+    (quality.unmatched_plays, q.UNMATCHED_PLAYS_SQL),
+    (quality.late_and_replayed_rows, q.LATE_AND_REPLAYED_ROWS_SQL),
+    (quality.catalog_key_conflicts, q.CATALOG_KEY_CONFLICTS_SQL),
+    (behaviour.user_level_history, b.USER_LEVEL_HISTORY_SQL),
+    (quality.detect_level_changes, s.LEVEL_CHANGES_SQL),
+], ids=["dedupe_raw_events", "unmatched_plays", "late_and_replayed_rows",
+        "catalog_key_conflicts", "user_level_history", "detect_level_changes"])
+def test_odd_rows_match_sql(spark, data_dir, job, sql):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = f"{data_dir}/odd"
+    assert_same(job(spark, odd), odd, sql)

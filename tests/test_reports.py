@@ -32,3 +32,19 @@ CASES = [
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
+
+
+ODD_CASES = [
+    (reports.user_listening_summary, q.USER_LISTENING_SUMMARY_SQL),
+    (reports.plays_by_location, q.PLAYS_BY_LOCATION_SQL),
+    (reports.plays_by_user_agent, q.PLAYS_BY_USER_AGENT_SQL),
+    (reports.song_transitions, q.SONG_TRANSITIONS_SQL),
+    (reports.top_songs, q.TOP_SONGS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_sql(spark, data_dir, job, sql):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    odd = f"{data_dir}/odd"
+    assert_same(job(spark, odd), odd, sql)
