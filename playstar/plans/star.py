@@ -15,7 +15,7 @@ from playstar.functions.keys import surrogate_key
 from playstar.functions.timecols import calendar_parts, from_epoch_ms
 from playstar.operators.checks import assert_no_violations, check_constraints
 from playstar.operators.cleaning import filter_events, project
-from playstar.operators.dedupe import asc, dedupe, first_per_key, latest_per_key
+from playstar.operators.dedupe import asc, dedupe, distinct_rows, first_per_key, latest_per_key
 from playstar.operators.joins import lookup, new_rows, song_lookup
 from playstar.operators.loads import insert_new, merge_latest, upsert
 from playstar.operators.sequence import numbered_rows
@@ -50,14 +50,28 @@ def artists_frame(clean_catalog: DataFrame) -> DataFrame:
     return dedupe(rows, ["artist_id"], ["name", "location", "latitude", "longitude"])
 
 
-def insert_new_songs(stored: DataFrame, clean_catalog: DataFrame) -> DataFrame:
-    """Song rows to append: one per id not yet stored."""
+def insert_new_songs(stored: DataFrame, clean_catalog: DataFrame,
+                     one_per_key: bool = True) -> DataFrame:
+    """Song rows to append: one per id not yet stored.
+
+    ``one_per_key=False`` keeps every distinct row of a new id instead, so
+    conflicting catalogue rows insert the id more than once.
+    """
     rows = clean_catalog.select("song_id", "title", "artist_id", "year", "duration")
+    if not one_per_key:
+        return new_rows(distinct_rows(rows), stored, ["song_id"])
     return insert_new(stored, rows, ["song_id"], ["title", "artist_id", "year", "duration"])
 
 
-def insert_new_artists(stored: DataFrame, clean_catalog: DataFrame) -> DataFrame:
-    """Artist rows to append: one per id not yet stored."""
+def insert_new_artists(stored: DataFrame, clean_catalog: DataFrame,
+                       one_per_key: bool = True) -> DataFrame:
+    """Artist rows to append: one per id not yet stored (``one_per_key=False``
+    keeps every distinct attribute combination, as :func:`insert_new_songs`)."""
+    if not one_per_key:
+        rows = project(clean_catalog, {
+            "artist_id": "artist_id", "name": "artist_name", "location": "artist_location",
+            "latitude": "artist_latitude", "longitude": "artist_longitude"})
+        return new_rows(distinct_rows(rows), stored, ["artist_id"])
     return new_rows(artists_frame(clean_catalog), stored, ["artist_id"])
 
 

@@ -203,3 +203,19 @@ def test_a_bad_user_id_on_any_page_stops_the_fact_load(spark):
                                                  "Home")])
     with pytest.raises(Exception, match="userId"):
         load.build_songplays(spark, folder)
+
+
+def test_distinct_rows_insert_conflicting_artists_twice(spark, source):
+    from playstar.plans import star
+    from playstar.plans.staging import clean_songs
+    from playstar.sources.inputs import read_input
+
+    catalog = clean_songs(read_input(spark, source, "song_records"))
+    empty = spark.createDataFrame([], "artist_id string")
+    per_key = star.insert_new_artists(empty, catalog).collect()
+    as_rows = star.insert_new_artists(empty, catalog, one_per_key=False).collect()
+    assert sorted(r.artist_id for r in per_key) == ["AR1", "AR2"]
+    assert sorted(r.artist_id for r in as_rows) == ["AR1", "AR1", "AR2"]
+    songs = star.insert_new_songs(empty.withColumnRenamed("artist_id", "song_id"), catalog,
+                                  one_per_key=False).collect()
+    assert sorted(r.song_id for r in songs) == ["SO1", "SO2", "SO3", "SO4"]
