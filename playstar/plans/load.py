@@ -37,10 +37,16 @@ class LoadInterrupted(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash between writes."""
 
 
-def within_range(stored: DataFrame, rows: DataFrame, col: str) -> DataFrame:
-    """``stored`` rows whose ``col`` lies within the range of ``rows`` (one
-    small aggregation over ``rows``), as a filter Parquet can skip files with."""
+def time_bounds(rows: DataFrame, col: str) -> tuple:
+    """(smallest, largest) zone-less timestamp of ``col`` in ``rows``."""
     lo, hi = rows.agg(F.min(col), F.max(col)).first()
+    return lo, hi
+
+
+def in_bounds(stored: DataFrame, col: str, bounds: tuple) -> DataFrame:
+    """``stored`` rows whose ``col`` lies within ``bounds``, as a filter
+    Parquet can skip files with."""
+    lo, hi = bounds
     if lo is None:
         return stored.where(F.lit(False))
     # Zone-less bounds are passed as text so no time zone touches them.
@@ -48,6 +54,12 @@ def within_range(stored: DataFrame, rows: DataFrame, col: str) -> DataFrame:
                                            F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
 
 
+def within_range(stored: DataFrame, rows: DataFrame, col: str) -> DataFrame:
+    """``stored`` rows whose ``col`` lies within the range of ``rows`` (one
+    small aggregation over ``rows``)."""
+    return in_bounds(stored, col, time_bounds(rows, col))
+
+
 def run_concurrently(steps: list[Callable[[], None]]) -> None:
     """Run independent load steps from separate driver threads; re-raise the
     first failure after all have finished."""
@@ -71,6 +83,8 @@ class StarLoader:
         self.wh = wh
         self.sorted_writes = sorted_writes
         self.stop_after = stop_after
+        # Event-time range of each batch's plays, kept for the time load.
+        self._bounds: dict[str, tuple] = {}
 
     # ------------------------------------------------------------ helpers
 
@@ -150,8 +164,9 @@ class StarLoader:
             # a key with it; the range comes from a scan of the batch's event
             # times and reaches the fact's Parquet scan as a filter, so a
             # daily batch does not read the whole fact.
-            times = logs.select(from_epoch_ms("ts").alias("start_time"))
-            rows = star.new_fact_rows(rows, within_range(stored, times, "start_time"))
+            times = star.play_events(logs, page).select(from_epoch_ms("ts").alias("start_time"))
+            self._bounds[label] = time_bounds(times, "start_time")
+            rows = star.new_fact_rows(rows, in_bounds(stored, "start_time", self._bounds[label]))
         numbered, total = star.numbered_fact_rows(rows, start=stored_rows + 1)
         self._write(SONGPLAYS.name, numbered, label, checked=True, rows=total)
 
@@ -166,7 +181,10 @@ class StarLoader:
                 else self.wh.read(SONGPLAYS.name))
         stored = self.wh.read_or_empty(TIME.name)
         if self.wh.exists(TIME.name) and self.wh.live_segments(TIME.name):
-            stored = within_range(stored, fact, "start_time")
+            # The batch's plays lie within the range found for its fact load
+            # (when this run computed it); otherwise measure the stored rows.
+            bounds = self._bounds.get(label) or time_bounds(fact, "start_time")
+            stored = in_bounds(stored, "start_time", bounds)
         self._write(TIME.name, star.insert_new_times(stored, fact), label)
 
     def load_batch(self, raw_logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
