@@ -17,6 +17,7 @@ JOBS = [
     reports.skip_rate_by_song,
     behaviour.user_level_history,
     behaviour.churned_users,
+    behaviour.session_page_paths,
     quality.late_and_replayed_rows,
     quality.dedupe_raw_events,
     quality.unmatched_plays,
