@@ -9,7 +9,7 @@ the artists or songs they played.
   shared entities without building that graph: each step is two joins and
   two aggregations over the edge list.
 * :func:`connected_components` labels each node with the smallest node id of
-  its component by iterated min-label propagation.
+  its component by contracting links into stars.
 
 Iterative operators checkpoint their small per-node state every step so the
 lineage stays short and a lost executor recomputes one step only.
@@ -17,6 +17,8 @@ lineage stays short and a lost executor recomputes one step only.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,7 @@ def _co_occurrence_codes(edges: DataFrame, entity: str, item: str, chunk: int,
 
 
 def bipartite_pagerank(edges: DataFrame, entity: str, item: str, damping: float = 0.85,
-                       tol: float = 1e-9, max_iter: int = 500, check_every: int = 5
+                       tol: float = 1e-9, check_every: int = 5
                        ) -> DataFrame:
     """PageRank of items on the graph where w(a, b), a != b, is the number of
     entities linked to both; the walk from a picks b with probability
@@ -90,7 +92,9 @@ def bipartite_pagerank(edges: DataFrame, entity: str, item: str, damping: float
     Uses flow_in(b) = sum over entities u of b of S(u) - |L(b)| x(b), with
     x(a) = rank(a) / W(a), S(u) = sum of x over u's items and
     W(a) = sum over a's entities of (items of the entity - 1), so no item
-    pair is ever formed.  Returns (item, rank); ranks sum to 1.
+    pair is ever formed.  Returns (item, rank); ranks sum to 1.  Each step
+    shrinks the error by ``damping``, so the loop ends at any ``tol`` that
+    doubles can express.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,7 +110,7 @@ def bipartite_pagerank(edges: DataFrame, entity: str, item: str, damping: float
     if n == 0:
         return nodes.select(item, F.lit(0.0).alias("rank"))
     rank = nodes.select(item, "_w", "_l", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         dangling = rank.where(F.col("_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
         x = rank.select(item, F.when(F.col("_w") > 0, F.col("rank") / F.col("_w"))
                         .otherwise(F.lit(0.0)).alias("_x"))
@@ -129,31 +133,33 @@ def bipartite_pagerank(edges: DataFrame, entity: str, item: str, damping: float
     return rank.select(item, "rank")
 
 
-def connected_components(nodes: DataFrame, node: str, links: DataFrame, src: str, dst: str,
-                         max_iter: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, node: str, links: DataFrame, src: str, dst: str
+                         ) -> DataFrame:
     """(node, component) where component is the smallest node id reachable.
 
-    Min-label propagation over undirected links; stops when no label moves.
+    Links are contracted into stars: every node hands its larger neighbours,
+    then its smaller ones, to the smallest node it knows.  Paths shorten by a
+    factor each time, so a chain of thousands takes a few steps.  Ends only when
+    nothing moves any more.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = (links.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
-           .unionByName(links.select(F.col(dst).alias("_a"), F.col(src).alias("_b")))
-           .distinct().checkpoint(eager=True))
-    label = nodes.select(F.col(node).alias("_a")).distinct().select(
-        "_a", F.col("_a").alias("_label")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = und.join(label, "_a").select(F.col("_b").alias("_a"), "_label")
-        best = offered.groupBy("_a").agg(F.min("_label").alias("_offer"))
-        new = (label.join(best, "_a", "left")
-               .select("_a", F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
-                       (F.col("_offer") < F.col("_label")).alias("_moved"))
-               .checkpoint(eager=True))
-        moved = new.where("_moved").limit(1).count()
-        label = new.select("_a", "_label")
-        if moved == 0:
+    ensure_checkpoint_dir(nodes.sparkSession)
+    high, low = F.greatest(src, dst).alias("_a"), F.least(src, dst).alias("_b")
+    stars = links.select(high, low).where("_a != _b").distinct().checkpoint(eager=True)
+    mark = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("_b").alias("_a"), F.col("_a").alias("_b")))
+        centre = both.groupBy("_a").agg(F.least(F.min("_b"), F.first("_a")).alias("_m"))
+        large = both.join(centre, "_a").where("_b > _a").select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
+        large = large.where("_a != _b").distinct()
+        centre = large.groupBy("_a").agg(F.min("_b").alias("_m"))
+        small = large.join(centre, "_a").where("_b != _m").select(F.col("_b").alias("_a"), F.col("_m").alias("_b"))
+        stars = small.unionByName(centre.select("_a", F.col("_m").alias("_b"))).distinct().checkpoint(eager=True)
+        now = tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("_a", "_b").cast("decimal(38,0)"))).first())
+        if now == mark:
             break
-    return label.select(F.col("_a").alias(node), F.col("_label").alias("component"))
+        mark = now
+    return nodes.select(F.col(node).alias("_a")).distinct().join(stars, "_a", "left").select(
+        F.col("_a").alias(node), F.coalesce("_b", "_a").alias("component"))
 
 
 def cosine(common: Column, size_a: Column, size_b: Column) -> Column:
