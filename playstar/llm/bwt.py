@@ -133,7 +133,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, repeats.RUNS)
 
 
-def compared_windows(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFrame:
     """Windows of the runs to compare that occur earlier, by merged transforms.
 
     A run's windows hold half a window around the anchor and, to its left or its
@@ -168,11 +168,10 @@ def compared_windows(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame
             later = np.concatenate([[False], group[by][1:] == group[by][:-1]])[:len(by)]
             yield pa.RecordBatch.from_arrays([pa.array(doc[by][later]), pa.array(lo[by][later])], ["doc", "lo"])
 
-    wanted = runs.groupBy("doc").agg(F.collect_list(F.struct("lo", "n", "anchor")).alias("found"))
-    parts = texts.join(wanted, "doc").mapInArrow(cut, "core binary, doc long, lo long, piece binary").withColumn(
+    parts = texts.join(repeats.to_compare(found), "doc").mapInArrow(cut, "core binary, doc long, lo long, piece binary").withColumn(
         "core", F.xxhash64("core"))
     return parts.repartition("core").sortWithinPartitions("core").mapInArrow(
-        compare, "doc long, lo long").select("doc", "lo", F.lit(1).alias("n"))
+        compare, "doc long, lo long")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -217,9 +216,8 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
     is valid text.
     """
     texts = repeats.with_ids(docs)
-    judged = repeats.judge_runs(window_runs(texts, width), within=True)
-    found = judged.filter(F.col("state") == repeats.REPEAT).select("doc", "lo", "n").union(
-        compared_windows(texts, judged.filter(F.col("state") == repeats.COMPARE), width))
+    found = repeats.by_document(repeats.judge_runs(window_runs(texts, width), within=True))
+    marked = repeats.with_repeats(texts, found, compared_windows(texts, found, width))
     schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +227,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
                 sizes, removed, spans, kept = [], [], [], []
                 for row in range(part, min(part + 1000, batch.num_rows)):
                     text = data[at[row]:at[row + 1]]
-                    gone = batch.column("found")[row]
+                    mask = repeats.covered(batch, row, width, len(text))
                     edges = np.zeros(0, int)
                     sizes.append(len(text))
-                    if gone.is_valid:
-                        mask = repeats.covered(gone.as_py(), width, len(text))
+                    if mask is not None:
                         if whole_characters:
                             starts = np.flatnonzero((text & 0xC0) != 0x80)
                             mask = np.repeat(np.logical_and.reduceat(mask, starts),
@@ -248,5 +245,5 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                      pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
-    return texts.join(repeats.spans_by_document(found), "doc", "left").mapInArrow(cut, schema).withColumn(
+    return marked.mapInArrow(cut, schema).withColumn(
         "doc_id", F.nullif("doc_id", F.lit(repeats.NO_ID)))

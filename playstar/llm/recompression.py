@@ -99,7 +99,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, repeats.RUNS)
 
 
-def compared_windows(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFrame:
     """Windows of the runs to compare that also start in an earlier document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,10 +116,10 @@ def compared_windows(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame
                     [pa.array(rolling.spans(where, where + width).view(np.int64)),
                      pa.array(ids[first + row]), pa.array(start)], ["window", "doc", "lo"])
 
-    windows = texts.join(repeats.spans_by_document(runs), "doc").mapInArrow(run, "window long, doc long, lo long")
+    windows = texts.join(repeats.to_compare(found), "doc").mapInArrow(run, "window long, doc long, lo long")
     firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter(
         "first < last").select("window", "first")
-    return windows.join(firsts, "window").filter("doc > first").select("doc", "lo", F.lit(1).alias("n"))
+    return windows.join(firsts, "window").filter("doc > first").select("doc", "lo")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -131,19 +131,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     NULL and empty texts have no words and give an empty text.
     """
     texts = repeats.with_ids(docs)
-    judged = repeats.judge_runs(window_runs(texts, width), within=False)
-    found = judged.filter(F.col("state") == repeats.REPEAT).select("doc", "lo", "n").union(
-        compared_windows(texts, judged.filter(F.col("state") == repeats.COMPARE), width))
+    found = repeats.by_document(repeats.judge_runs(window_runs(texts, width), within=False))
+    marked = repeats.with_repeats(texts, found, compared_windows(texts, found, width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(at, 1000) for at in range(0, batch.num_rows, 1000)):
                 total, removed, kept = [], [], []
-                for text, spans in zip(part.column("text"), part.column("found")):
+                for row, text in enumerate(part.column("text")):
                     words = (text.as_py() or "").encode().split()
                     total.append(len(words))
-                    if spans.is_valid:
-                        gone = repeats.covered(spans.as_py(), width, len(words))
+                    gone = repeats.covered(part, row, width, len(words))
+                    if gone is not None:
                         words = [w for w, out in zip(words, gone.tolist()) if not out]
                     removed.append(total[-1] - len(words))
                     kept.append(b" ".join(words).decode())
@@ -151,6 +150,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                     [part.column("doc"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return texts.join(repeats.spans_by_document(found), "doc", "left").mapInArrow(
+    return marked.mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string").withColumn(
         "doc_id", F.nullif("doc_id", F.lit(repeats.NO_ID)))

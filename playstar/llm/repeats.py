@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from playstar.llm.text import MIX, Rolling, mixed
 
-RUNS = "key long, full long, doc long, lo long, n int, anchor int, state int"
+RUNS = "key long, full long, doc long, lo long, shape long"
+# The shape holds a run's state, number of windows and distance to its anchor.
+FIELD = 20
 # States of a run: not judged yet, a repeat as a whole, or to be compared by window.
 OPEN, REPEAT, COMPARE = 0, 1, 2
 NO_ID = -2 ** 63
@@ -52,16 +54,16 @@ def make_runs(values: Rolling, anchors: np.ndarray, valid: np.ndarray, keys: Cal
     key = keys(anchor)
     full = values.spans(lo, lo + n + width - 1) ^ ((anchor - lo).astype(np.uint64) * MIX)
     owner, start = doc[lo], lo - begin[lo]
-    state = np.zeros(len(lo), np.int32)
+    state = np.zeros(len(lo), np.int64)
     order = np.lexsort((start, owner, full, key))
     repeat, _ = _repeats(key[order], full[order], owner[order], within)
     state[order[repeat]] = REPEAT
     # Runs already judged need not meet others; another key spreads them.
     key = np.where(state == REPEAT, mixed(owner.astype(np.uint64) + start.astype(np.uint64) * MIX), key)
+    shape = ((anchor - lo) << 2 * FIELD) | (n << FIELD) | state
     return pa.RecordBatch.from_arrays(
         [pa.array(key.view(np.int64)), pa.array(full.view(np.int64)), pa.array(owner), pa.array(start),
-         pa.array(n.astype(np.int32)), pa.array((anchor - lo).astype(np.int32)), pa.array(state)],
-        ["key", "full", "doc", "lo", "n", "anchor", "state"])
+         pa.array(shape)], ["key", "full", "doc", "lo", "shape"])
 
 
 def _repeats(key: np.ndarray, full: np.ndarray, doc: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -99,32 +101,54 @@ def _judge(columns: list[np.ndarray], within: bool, last: bool) -> tuple[list[np
     key, full, doc, lo = columns[:4]
     order = np.lexsort((lo, doc, full, key))
     columns = [c[order] for c in columns]
-    key, full, doc, state = columns[0], columns[1], columns[2], columns[6].copy()
+    key, full, doc, shape = columns[0], columns[1], columns[2], columns[4]
+    state = shape & (1 << FIELD) - 1
     repeat, new = _repeats(key, full, doc, within)
     state[repeat & (state == OPEN)] = REPEAT
-    columns[6] = state
     waiting = (state == OPEN) & (key == key[-1]) & (not last) if len(key) else np.zeros(0, bool)
     # A key with several contents has several groups: they may share windows.
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
     groups = np.add.reduceat(new.astype(int), starts) if len(key) else np.zeros(0, int)
     several = np.repeat(groups > 1, np.diff(np.append(starts, len(key))))
     state[(state == OPEN) & several & ~waiting] = COMPARE
+    columns[4] = shape >> FIELD << FIELD | state
     out = state != OPEN
     return [c[waiting] for c in columns], [c[out] for c in columns]
 
 
-def spans_by_document(found: DataFrame) -> DataFrame:
-    """Starts of repeated windows (``doc``, ``lo``, ``n``) gathered by document."""
-    return found.groupBy("doc").agg(F.collect_list(F.struct("lo", "n")).alias("found"))
+def by_document(judged: DataFrame) -> DataFrame:
+    """Judged runs gathered by document, in ``found``.
+
+    Both uses of the result share one exchange, so runs are judged once.
+    """
+    return judged.groupBy("doc").agg(F.collect_list(F.struct("lo", "shape")).alias("runs")).select(
+        "doc", F.transform("runs", lambda r: F.struct(
+            r["lo"].alias("lo"), *[F.shiftright(r["shape"], at * FIELD).bitwiseAND((1 << FIELD) - 1).alias(name)
+                                   for at, name in enumerate(("state", "n", "anchor"))])).alias("found"))
+
+
+def to_compare(found: DataFrame) -> DataFrame:
+    """Of the gathered runs those to compare by window."""
+    return found.select("doc", F.filter("found", lambda r: r["state"] == COMPARE).alias("found")).filter(
+        F.size("found") > 0)
+
+
+def with_repeats(texts: DataFrame, found: DataFrame, windows: DataFrame) -> DataFrame:
+    """Texts with their repeated runs (``found``) and single repeated windows (``windows``)."""
+    runs = found.select("doc", F.filter("found", lambda r: r["state"] == REPEAT).alias("found"))
+    single = windows.groupBy("doc").agg(F.collect_list("lo").alias("windows"))
+    return texts.join(runs, "doc", "left").join(single, "doc", "left")
 
 
-def covered(found: list[dict] | None, width: int, size: int) -> np.ndarray:
-    """Mask of the positions that lie in a repeated window."""
+def covered(batch: pa.RecordBatch, row: int, width: int, size: int) -> np.ndarray | None:
+    """Mask of a text's positions that lie in a repeated window; None if it has none."""
+    runs, windows = batch.column("found")[row].as_py() or [], batch.column("windows")[row].as_py() or []
+    if not runs and not windows:
+        return None
+    start = np.array([r["lo"] for r in runs] + windows)
     change = np.zeros(size + 1, np.int64)
-    if found:
-        lo = np.array([f["lo"] for f in found])
-        np.add.at(change, lo, 1)
-        np.add.at(change, lo + [f["n"] for f in found] + (width - 1), -1)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + np.array([r["n"] for r in runs] + [1] * len(windows)) + width - 1, -1)
     return np.cumsum(change)[:-1] > 0
 
 
