@@ -73,21 +73,17 @@ def changed_rows(target: DataFrame, src: DataFrame, keys: Sequence[str],
     )
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Mapping[str, str]]],
-              broadcast_rows: int | None = None) -> DataFrame:
+def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, Mapping[str, str]]]) -> DataFrame:
     """Left-join each dimension on its key, renaming its attributes.
 
     ``dims`` holds ``(dimension, key, {dimension column: output name})``.
     Every fact row is kept exactly once because each dimension has one row
-    per key (callers pass deduplicated dimensions).  With ``broadcast_rows``
-    each dimension is counted and broadcast when it has at most that many
-    rows; otherwise adaptive execution chooses from measured sizes.
+    per key (callers pass deduplicated dimensions).  Adaptive execution
+    broadcasts a dimension when its measured size allows.
     """
     out = fact
     for i, (dim, key, attrs) in enumerate(dims):
         right = dim.select(F.col(key).alias(f"_dk{i}"),
                            *[F.col(c).alias(name) for c, name in attrs.items()])
-        if broadcast_rows is not None and right.count() <= broadcast_rows:
-            right = F.broadcast(right)
         out = out.join(right, out[key] == right[f"_dk{i}"], "left").drop(f"_dk{i}")
     return out

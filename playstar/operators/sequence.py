@@ -18,56 +18,37 @@ from pyspark.sql import functions as F
 from playstar.session import ensure_checkpoint_dir
 
 
-# Largest row count numbered by a single ordered window; above it the rows
-# are range-partitioned.  The count is measured, so one task never sorts
-# more than this many rows.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def global_sequence(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1,
-                    name: str = "n", num_partitions: int | None = None,
-                    single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+                    name: str = "n", num_partitions: int | None = None) -> DataFrame:
     """See :func:`numbered_rows`; returns only the numbered rows."""
-    return numbered_rows(df, order, start, name, num_partitions, single_task_rows)[0]
+    return numbered_rows(df, order, start, name, num_partitions)[0]
 
 
 def numbered_rows(df: DataFrame, order: Sequence[str | Column], start: int | Column = 1,
-                  name: str = "n", num_partitions: int | None = None,
-                  single_task_rows: int = SINGLE_TASK_ROWS) -> tuple[DataFrame, int]:
+                  name: str = "n", num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Add column ``name`` numbering all rows ``start, start+1, ...`` by ``order``.
 
     Returns the numbered rows and their count.  ``order`` must be a total
-    order over the rows for the result to be deterministic.  The returned
-    DataFrame is backed by a reliable
-    checkpoint, so later actions see the same numbers.  Inputs measured at
-    no more than ``single_task_rows`` rows (such as one small incremental
-    batch) are numbered with one ordered window instead, which saves the
-    sampling and offset jobs.
+    order over the rows for the result to be deterministic.  Rows are
+    range-partitioned, sorted and checkpointed once; each partition then adds
+    the number of rows before it.  Later actions see the same numbers.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     base = start if isinstance(start, Column) else F.lit(start)
-    fixed = df.checkpoint(eager=True)
-    total = fixed.count()
-    if total <= single_task_rows:
-        return fixed.withColumn(name, (base - 1 + F.row_number().over(Window.orderBy(*cols)))
-                                .cast("long")), total
-    df = fixed
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(parts, *cols)
               .sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-         ).alias("_off"))
-    numbered = ranged.join(F.broadcast(offsets), "_pid", "left").select(
-        *[c for c in ranged.columns if c not in ("_pid", "_mid")],
-        (base + F.coalesce(F.col("_off"), F.lit(0))
-         + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))).cast("long").alias(name),
-    )
-    return numbered, total
+    # One count per partition reaches the driver.
+    counts = dict(ranged.groupBy("_pid").count().collect())
+    offsets, total = [], 0
+    for pid in range(max(counts, default=0) + 1):
+        offsets.append(total)
+        total += counts.get(pid, 0)
+    before = F.get(F.lit(offsets).cast("array<bigint>"), F.col("_pid"))
+    number = base + before + F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return ranged.withColumn(name, number.cast("long")).drop("_pid", "_mid"), total

@@ -165,8 +165,9 @@ def session_page_paths(spark: SparkSession, source_dir: str, length: int = PATH_
     """The most common ways a visit starts: per app session the first
     ``length`` pages in event order joined with ' > ', counted over sessions
     and listeners.  Only the first pages of each session are kept before
-    the shuffle, so a very long session costs no more than a short one."""
-    logs = _logs(spark, source_dir)
+    the shuffle, so a very long session costs no more than a short one.  A
+    page that was delivered again counts once."""
+    logs = _logs(spark, source_dir).select("userId", "sessionId", "ts", "itemInSession", "page").distinct()
     order = [F.col("ts"), F.col("itemInSession").try_cast("int").asc_nulls_last(),
              F.col("page").asc_nulls_last()]
     w = Window.partitionBy("userId", "sessionId").orderBy(*order)

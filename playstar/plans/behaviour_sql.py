@@ -89,7 +89,7 @@ steps AS (SELECT userId, sessionId, coalesce(page, '?') AS page,
             row_number() OVER (PARTITION BY userId, sessionId
               ORDER BY ts, TRY_CAST(itemInSession AS INTEGER) ASC NULLS LAST,
                 page ASC NULLS LAST) AS step
-          FROM clean_logs),
+          FROM (SELECT DISTINCT userId, sessionId, ts, itemInSession, page FROM clean_logs)),
 paths AS (SELECT userId, sessionId, string_agg(page, ' > ' ORDER BY step) AS path,
             CAST(count(*) AS INTEGER) AS steps
           FROM steps WHERE step <= 5 GROUP BY 1, 2)

@@ -10,6 +10,9 @@ continues from the stored row count.
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,10 +32,23 @@ from playstar.sources.inputs import read_input
 from playstar.sources.warehouse import Warehouse
 
 # Segment labels: seeding before any batch, and the single batch of a full load.
+# Every other load is a batch of its own: a new label unless the caller repeats
+# one to resume it.  The loads add only what is not stored yet.
 INITIAL = "initial"
 FULL = "full"
 
 
+def new_batch() -> str:
+    """A label that no earlier batch has."""
+    return f"load-{uuid.uuid4().hex}"
+
+
+def file_batch(name: str) -> str:
+    """The label of a source file's batch, the same whenever the file is seen."""
+    digest = hashlib.sha256(name.encode()).hexdigest()[:16]
+    return f"file-{re.sub('[^A-Za-z0-9.]+', '_', name.rsplit('/', 1)[-1])}-{digest}"
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash between writes."""
 
@@ -215,68 +231,76 @@ def _warehouse(spark: SparkSession, label: str, root: str | None) -> Warehouse:
     return Warehouse(spark, root or new_run_dir(spark, label))
 
 
-def _dimensions(loader: StarLoader, spark: SparkSession, source_dir: str) -> None:
+def _dimensions(loader: StarLoader, spark: SparkSession, source_dir: str, batch: str) -> None:
     catalog = clean_songs(read_input(spark, source_dir, "song_records"))
-    loader.load_songs(catalog, INITIAL)
-    loader.load_artists(catalog, INITIAL)
+    loader.load_songs(catalog, batch)
+    loader.load_artists(catalog, batch)
 
 
-def build_songs(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def build_songs(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                batch: str | None = None) -> DataFrame:
     """Load the songs dimension from the cleaned catalogue (new ids only)."""
     loader = StarLoader(_warehouse(spark, "build_songs", warehouse))
-    loader.load_songs(clean_songs(read_input(spark, source_dir, "song_records")), INITIAL)
+    loader.load_songs(clean_songs(read_input(spark, source_dir, "song_records")), batch or new_batch())
     return loader.wh.read(SONGS.name)
 
 
-def build_artists(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def build_artists(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                  batch: str | None = None) -> DataFrame:
     """Load the artists dimension from the cleaned catalogue (new ids only)."""
     loader = StarLoader(_warehouse(spark, "build_artists", warehouse))
-    loader.load_artists(clean_songs(read_input(spark, source_dir, "song_records")), INITIAL)
+    loader.load_artists(clean_songs(read_input(spark, source_dir, "song_records")), batch or new_batch())
     return loader.wh.read(ARTISTS.name)
 
 
-def build_songplays(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def build_songplays(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                    batch: str | None = None) -> DataFrame:
     """Load songs and artists, then the songplays fact from play events."""
     loader = StarLoader(_warehouse(spark, "build_songplays", warehouse))
-    _dimensions(loader, spark, source_dir)
+    batch = batch or new_batch()
+    _dimensions(loader, spark, source_dir, batch)
     raw = read_input(spark, source_dir, "log_events")
     validate_user_ids(raw)
-    loader.load_songplays(clean_page(raw, PLAY_PAGE), INITIAL)
+    loader.load_songplays(clean_page(raw, PLAY_PAGE), batch)
     return loader.wh.read(SONGPLAYS.name)
 
 
-def build_users(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def build_users(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                batch: str | None = None) -> DataFrame:
     """Load the users dimension from play events merged with the kept state."""
     loader = StarLoader(_warehouse(spark, "build_users", warehouse))
     loader.init_state(read_input(spark, source_dir, "listener_state"))
     raw = read_input(spark, source_dir, "log_events")
     validate_user_ids(raw)
-    loader.load_users(clean_page(raw, PLAY_PAGE), "batch")
+    loader.load_users(clean_page(raw, PLAY_PAGE), batch or new_batch())
     return loader.wh.read(USERS.name)
 
 
-def build_time(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+def build_time(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+               batch: str | None = None) -> DataFrame:
     """Load the fact, then the time dimension from the stored fact."""
     loader = StarLoader(_warehouse(spark, "build_time", warehouse))
-    _dimensions(loader, spark, source_dir)
+    batch = batch or new_batch()
+    _dimensions(loader, spark, source_dir, batch)
     raw = read_input(spark, source_dir, "log_events")
     validate_user_ids(raw)
-    loader.load_songplays(clean_page(raw, PLAY_PAGE), INITIAL)
-    loader.load_time(INITIAL)
+    loader.load_songplays(clean_page(raw, PLAY_PAGE), batch)
+    loader.load_time(batch)
     return loader.wh.read(TIME.name)
 
 
-def build_star_all_events(spark: SparkSession, source_dir: str,
-                          warehouse: str | None = None) -> DataFrame:
+def build_star_all_events(spark: SparkSession, source_dir: str, warehouse: str | None = None,
+                          batch: str | None = None) -> DataFrame:
     """Variant load: fact, users and time from every cleaned event, whatever
     its page.  Returns the fact; users and time are written alongside."""
     loader = StarLoader(_warehouse(spark, "build_star_all_events", warehouse))
-    _dimensions(loader, spark, source_dir)
+    batch = batch or new_batch()
+    _dimensions(loader, spark, source_dir, batch)
     loader.init_state(read_input(spark, source_dir, "listener_state"))
     logs = clean_logs(read_input(spark, source_dir, "log_events"))
-    loader.load_users(logs, "batch", page=None)
-    loader.load_songplays(logs, "batch", page=None)
-    loader.load_time("batch")
+    loader.load_users(logs, batch, page=None)
+    loader.load_songplays(logs, batch, page=None)
+    loader.load_time(batch)
     return loader.wh.read(SONGPLAYS.name)
 
 
@@ -324,12 +348,12 @@ def source_files(raw_logs: DataFrame) -> list[str]:
 
 def daily_load(loader: StarLoader, spark: SparkSession, source_dir: str,
                on_batch: Callable[[str], None] | None = None) -> None:
-    """Songs and artists once, then one batch per source file in name order."""
-    _dimensions(loader, spark, source_dir)
+    """New songs and artists, then one batch per source file not loaded yet, in name order."""
+    _dimensions(loader, spark, source_dir, new_batch())
     loader.init_state(read_input(spark, source_dir, "listener_state"))
     raw = read_input(spark, source_dir, "log_events")
-    for i, name in enumerate(source_files(raw)):
-        label = f"b{i + 1:06d}"
+    for name in source_files(raw):
+        label = file_batch(name)
         loader.load_batch(raw.where(F.col("src_file") == F.lit(name)), label)
         if on_batch:
             on_batch(label)
@@ -350,9 +374,9 @@ def resume_after_failure(spark: SparkSession, source_dir: str, warehouse: str |
     the final fact, which equals that of an uninterrupted run."""
     wh = _warehouse(spark, "resume_after_failure", warehouse)
     raw = read_input(spark, source_dir, "log_events")
-    n_files = raw.select("src_file").distinct().count()
-    batch = stop_batch if stop_batch is not None else max(1, (n_files + 1) // 2)
-    first = StarLoader(wh, stop_after=(f"b{batch:06d}", stop_table))
+    files = source_files(raw)
+    batch = stop_batch if stop_batch is not None else max(1, (len(files) + 1) // 2)
+    first = StarLoader(wh, stop_after=(file_batch(files[batch - 1]) if files else "", stop_table))
     try:
         daily_load(first, spark, source_dir)
     except LoadInterrupted:

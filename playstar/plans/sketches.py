@@ -24,6 +24,8 @@ QUANTILE_ACCURACY = 10000
 # Share of matched plays a song needs to be reported as a heavy hitter.
 HEAVY_HITTER_SHARE = 0.001
 
+SAMPLE_SLICES = 64
+
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return StarInputs(spark, source_dir).fact()
@@ -85,10 +87,15 @@ def sample_plays_by_level(spark: SparkSession, source_dir: str, n: int = 1000, s
 
     Each row gets a pseudo-random priority from a hash of its key and the
     seed, so the sample does not depend on partitioning, and the ``n``
-    smallest priorities per level are kept; Spark keeps at most ``n`` rows
-    per level in each partition before the shuffle.
+    smallest priorities per level are kept: first in each of many slices of a
+    level, then among what the slices kept, so no task sorts a whole level
+    whatever ``n`` is.
     """
     fact = StarInputs(spark, source_dir).numbered_fact()
     priority = F.xxhash64(F.lit(seed), "start_time", "user_id", "session_id")
-    w = Window.partitionBy("level").orderBy(priority, "start_time", "user_id", "session_id")
-    return fact.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    order = [priority, "start_time", "user_id", "session_id"]
+    sliced = fact.withColumn("_slice", F.pmod(F.xxhash64("session_id", "start_time"), F.lit(SAMPLE_SLICES)))
+    for keys in (["level", "_slice"], ["level"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        sliced = sliced.withColumn("_rn", rank).where(F.col("_rn") <= n).drop("_rn")
+    return sliced.drop("_slice")

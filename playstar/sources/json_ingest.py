@@ -24,23 +24,27 @@ BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"
 
 
-def _type_name(dt: T.DataType) -> str:
-    return dt.simpleString()
-
-
 def _extract(v: Column, field: T.StructField, path: str | None = None
              ) -> tuple[Column, Column]:
     """(typed value, conversion failed) for one key; ``path`` is a JSON path
-    such as ``$.user.id`` (default: the top-level key named like the column)."""
-    path = path or f"$.{field.name}"
+    such as ``$.user.id`` (default: the top-level key named like the column).
+
+    Values convert by their text, so ``"39"`` and ``39`` are the same integer
+    while ``1.9`` and ``true`` are none.
+    """
+    # The line is the first element of the parsed array.
+    path = "$[0]" + (path or f"$.{field.name}")[1:]
     text = blank_to_null(F.try_variant_get(v, path, "string"))
     if isinstance(field.dataType, T.StringType):
-        return text, F.lit(False)
-    typed = F.try_variant_get(v, path, _type_name(field.dataType))
-    # A JSON number that does not fit the type is read from its text form.
-    typed = F.coalesce(typed, text.try_cast(field.dataType))
-    failed = text.isNotNull() & typed.isNull()
-    return F.when(text.isNotNull(), typed), failed
+        kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        nested = F.when(text.rlike(r"^[\[{]"), kind.rlike("^(OBJECT|ARRAY)")).otherwise(F.lit(False))
+        return text, nested
+    if isinstance(field.dataType, T.IntegralType):
+        number = text.try_cast("decimal(38,10)")
+        typed = F.when(number == F.floor(number), number.try_cast(field.dataType))
+    else:
+        typed = text.try_cast(field.dataType)
+    return typed, text.isNotNull() & typed.isNull()
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
@@ -53,10 +57,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
     missing key gives NULL.
     """
     keep = [c for c in lines.columns if c != body]
+    # The parser stops after the first value, so a line is read as an array that
+    # ends in the line's own hash: only if exactly one value precedes it is the
+    # line one whole value.  Exploding keeps Spark from parsing once per column.
+    mark = F.xxhash64(F.col(body))
+    wrapped = F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]"))
     parsed = lines.where(F.col(body) != F.lit("")).select(
-        *keep, F.try_parse_json(F.col(body)).alias("_v"),
-        F.btrim(F.col(body)).startswith("{").alias("_obj"))
-    is_object = F.col("_v").isNotNull() & F.col("_obj")
+        *keep, mark.alias("_mark"), F.btrim(F.col(body), F.lit(" \t\r\n")).startswith("{").alias("_obj"),
+        F.explode(F.array(F.try_parse_json(wrapped))).alias("_v"))
+    is_object = F.col("_obj") & F.coalesce(
+        F.try_variant_get("_v", "$[1]", "bigint") == F.col("_mark"), F.lit(False))
     values, failures = [], []
     for field in schema.fields:
         value, failed = _extract(F.col("_v"), field, (paths or {}).get(field.name))

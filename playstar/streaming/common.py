@@ -13,10 +13,12 @@ from playstar.sources.warehouse import Warehouse
 def file_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
                 files_per_batch: int = 1) -> DataFrame:
     """Parquet files landing under ``landing_dir``, oldest first,
-    ``files_per_batch`` files per micro-batch."""
+    ``files_per_batch`` files per micro-batch.  A file counts however old its
+    modification time is, so late deliveries are not passed over."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", "true")
+            .option("maxFileAge", "36500d")
             .parquet(landing_dir))
 
 

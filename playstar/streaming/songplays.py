@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators.ranking import top_k_per_group
 from playstar.plans import star
-from playstar.plans.load import INITIAL, StarLoader
+from playstar.plans.load import StarLoader, new_batch
 from playstar.plans.staging import clean_logs
 from playstar.schemas import RAW_LOG_SCHEMA, SONGPLAYS, SPECS, TableSpec, _schema
 from playstar.sources.warehouse import Warehouse
@@ -47,7 +47,7 @@ def partials(rows: DataFrame) -> dict[str, DataFrame]:
                                         .alias("window_start"), "user_id")
         .agg(F.count(F.lit(1)).alias("plays")),
         HOUR_SONGS.name: rows.where(F.col("song_id").isNotNull())
-        .groupBy(F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("window_start"),
+        .groupBy(window_start("start_time", 60).alias("window_start"),
                  "song_id").agg(F.count(F.lit(1)).alias("plays")),
         DAY_USERS.name: rows.groupBy(F.to_date("start_time").alias("play_date"), "user_id")
         .agg(F.count(F.lit(1)).alias("plays")),
@@ -64,8 +64,9 @@ def songplays_stream(spark: SparkSession, landing_dir: str, catalog: DataFrame,
     """
     wh = Warehouse(spark, warehouse, STREAM_SPECS)
     loader = StarLoader(wh)
-    loader.load_songs(catalog, INITIAL)
-    loader.load_artists(catalog, INITIAL)
+    batch = new_batch()
+    loader.load_songs(catalog, batch)
+    loader.load_artists(catalog, batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)

@@ -110,6 +110,13 @@ def test_components_of_a_made_up_chain(spark):
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "b", "f": "f", "g": "f"}
 
 
+def test_components_of_a_long_chain(spark):
+    nodes = spark.range(400).withColumnRenamed("id", "node")
+    links = spark.range(399).selectExpr("id AS src", "id + 1 AS dst")
+    got = connected_components(nodes, "node", links, "src", "dst").select("component").distinct().collect()
+    assert [r.component for r in got] == [0]
+
+
 def test_similar_songs_match_brute_force(spark, sf01, fact_rows):
     got = [(r.song_id, r.similar_song_id, r.common_listeners, r.similarity, r.rank)
            for r in similarity.similar_songs(spark, sf01).collect()]

@@ -102,12 +102,30 @@ def test_daily_batches_follow_the_worked_example(spark, source):
     assert time["2018-11-04 00:00:00"] == (0, 4, 44, 11, 2018, 0)
     assert time["2018-12-31 23:59:59.999000"] == (23, 31, 1, 12, 2018, 1)
     # After the first batch only: four plays, user 2 still free, three times.
-    first = [seg for seg in wh.live_segments("users") if seg.label == "b000001"]
+    first = [seg for seg in wh.live_segments("users") if seg.label == load.file_batch(DAY1)]
     batch1_users = {r.user_id: r.level for r in spark.read.parquet(first[0].path).collect()}
     assert batch1_users == {1: "paid", 2: "free"}
     assert wh.read("songplays").where(F.col("songplay_id") < 50000000000000).count() == 4
 
 
+def test_later_loads_add_exactly_what_is_new(spark, source):
+    """A second load of one warehouse brings one new song, artist, play and user."""
+    later = tempfile.mkdtemp(prefix="playstar-fixture-")
+    new_song = ("SO9", "Delta", "AR9", "Di", "Lima", 50.5)
+    between = "log_data/2018/11/2018-11-04-events-02.json"   # sorts between the loaded files
+    _write_source(spark, later, [*EVENTS, (between, "7", 70, T + 9000, "free", "Delta", "Di", 50.5, "NextSong")],
+                  [*CATALOG, new_song])
+    for job, key, new in ((load.build_songs, "song_id", "SO9"), (load.build_artists, "artist_id", "AR9"),
+                          (load.build_users, "user_id", 7), (load.build_songplays, "user_id", 7),
+                          (load.load_daily_batches, "user_id", 7)):
+        root = tempfile.mkdtemp(prefix="playstar-wh-")
+        before = [r[key] for r in job(spark, source, warehouse=root).collect()]
+        for _ in range(2):                                  # the repeat changes nothing
+            after = [r[key] for r in job(spark, later, warehouse=root).collect()]
+            assert sorted(after) == sorted([*before, new]), job.__name__
+    assert "SO9" in [r.song_id for r in Warehouse(spark, root).read("songplays").collect()]
+
+
 def test_rerun_of_finished_batches_changes_nothing(spark, source):
     root = tempfile.mkdtemp(prefix="playstar-wh-")
     load.load_daily_batches(spark, source, warehouse=root)

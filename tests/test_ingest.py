@@ -43,6 +43,15 @@ def test_odd_lines_convert_by_exact_key(spark):
         ("p", 6, '{"userId":1,"sessionId":{"a":1},"ts":5}'),
         ("p", 7, '{"userId":1,"sessionId":7,"ts":5,"level":"premium","extra":{"x":[1]}}'),
         ("p", 8, ''),
+        ("p", 9, '{"userId":1,"sessionId":7,"ts":5}{"userId":2}'),
+        ("p", 10, '{"userId":1,"sessionId":7,"ts":5} garbage'),
+        ("p", 11, '{"userId":1,"sessionId":7,"ts":5}] [{"a":1}'),
+        ("p", 12, '{"userId":1,"sessionId":7,"ts":5},{"userId":2}'),
+        ("p", 13, '{"userId":1.9,"sessionId":7,"ts":5}'),
+        ("p", 14, '{"userId":true,"sessionId":7,"ts":5}'),
+        ("p", 15, '{"userId":1,"sessionId":7,"ts":5,"song":{"a":1}}'),
+        ("p", 16, '{"userId":1,"sessionId":7,"ts":5,"song":[1]}'),
+        ("p", 17, '{"userId":1,"sessionId":7,"ts":1.541E12,"song":"[live]"}'),
     ], "path string, line_no int, body string")
     rows = {r.line_no: r for r in parse_lines(lines, STAGING_LOGS.schema).collect()}
     assert 8 not in rows
@@ -54,6 +63,10 @@ def test_odd_lines_convert_by_exact_key(spark):
     assert rows[4]._reason == "malformed" and rows[5]._reason == "malformed"
     assert rows[6]._reason == "bad_value"
     assert rows[7]._reason is None and rows[7].level == "premium"
+    assert rows[17]._reason is None and (rows[17].ts, rows[17].song) == (1541000000000, "[live]")
     bad = {r.line_no: r.reason for r in ingest.bad_log_lines(
         parse_lines(lines, STAGING_LOGS.schema)).collect()}
-    assert bad == {3: "bad_value", 4: "malformed", 5: "malformed", 6: "bad_value", 7: "too_long"}
+    assert bad == {3: "bad_value", 4: "malformed", 5: "malformed", 6: "bad_value", 7: "too_long",
+                   **dict.fromkeys(range(9, 13), "malformed"), **dict.fromkeys(range(13, 17), "bad_value")}
+    plan = parse_lines(lines, STAGING_LOGS.schema).where("_reason IS NULL")._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("parse_json") <= 1

@@ -49,14 +49,15 @@ def test_previous_position_and_running_max_match_brute_force(spark):
     assert got == want
 
 
-def test_numbering_is_gapless_in_key_order_on_both_paths(spark):
+def test_numbering_is_gapless_in_key_order(spark):
     rows = [(random.Random(i).randint(0, 50), i) for i in range(500)]
     df = spark.createDataFrame(rows, "a long, b long").repartition(7)
-    for limit in (10_000, 10):  # one ordered window, then range partitions
-        numbered, total = numbered_rows(df, ["a", "b"], start=5, name="n", single_task_rows=limit)
-        got = [(r.a, r.b, r.n) for r in numbered.collect()]
-        assert total == 500
-        assert sorted(got) == [(a, b, 5 + i) for i, (a, b) in enumerate(sorted(rows))]
+    numbered, total = numbered_rows(df, ["a", "b"], start=5, name="n")
+    assert "Window" not in numbered._jdf.queryExecution().toString()
+    got = [(r.a, r.b, r.n) for r in numbered.collect()]
+    assert total == 500
+    assert sorted(got) == [(a, b, 5 + i) for i, (a, b) in enumerate(sorted(rows))]
+    assert numbered_rows(df.limit(0), ["a"])[1] == 0
 
 
 def test_fact_ignores_row_order_and_partitioning(spark, sf001):
