@@ -168,17 +168,21 @@ class Gru:
         grads = [np.zeros_like(table), np.zeros_like(recur),
                  states.reshape(-1, HIDDEN).T @ error, error.sum(axis=0)]
         from_output = (error @ out.T).reshape(states.shape)
-        later = np.zeros_like(state)
+        later, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), state.dtype)
         for t in range(len(inputs) - 1, -1, -1):
             symbols, before, update, reset, new, held = kept[t]
             later = later + from_output[t]
             d_new = later * (1 - update) * (1 - new * new)
             d_update = later * (before - new) * update * (1 - update)
             d_reset = d_new * held * reset * (1 - reset)
-            np.add.at(grads[0], symbols, np.concatenate([d_update, d_reset, d_new], axis=1))
+            given[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
             d_held = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
             grads[1] += before.T @ d_held
             later = (later * update + d_held @ recur.T) * (symbols != CLASSES)[:, None]
+        # Each input symbol's gradient is the sum over the steps that saw it.
+        order = np.argsort(inputs, axis=None, kind="stable")
+        seen, first = np.unique(inputs.ravel()[order], return_index=True)
+        grads[0][seen] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
         return grads, last
 
 
@@ -255,7 +259,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
+    """One row per ``doc_id``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text and its end,
