@@ -81,14 +81,6 @@ def run_guarded(action, what: str):
         raise
 
 
-def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return check_constraints(df, cols, {})
-
-
-def check_length(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    return check_constraints(df, (), limits)
-
-
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Key values held by more than one row, with their row count ``n``."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")

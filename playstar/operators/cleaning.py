@@ -57,14 +57,6 @@ def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
     return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
 
 
-def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Set columns where ``cond`` holds; other rows keep their values."""
-    out = df
-    for name, value in assignments.items():
-        out = out.withColumn(name, F.when(cond, value).otherwise(F.col(name)))
-    return out
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, each cast to its declared type."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

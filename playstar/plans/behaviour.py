@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.timecols import from_epoch_ms, utc_date_of_ms
 from playstar.operators.ordered import with_position, with_previous
-from playstar.plans.staging import clean_logs
+from playstar.plans.staging import clean_logs, clean_page
 from playstar.schemas import PLAY_PAGE
 from playstar.sources.inputs import read_input
 
@@ -42,21 +42,22 @@ def http_status_by_page(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(~F.col("auth").eqNullSafe(F.lit(LOGGED_IN))).alias("logged_out"))
 
 
-def _first_event(logs: DataFrame, page: str, ts_name: str, level_name: str) -> DataFrame:
-    """Per user: the smallest ts of ``page`` rows and the level of that row,
-    'paid' over 'free' (greatest level) when tied rows disagree."""
-    rows = logs.where(F.col("page") == F.lit(page)).select("userId", "ts", "level")
-    first = rows.groupBy("userId").agg(F.min("ts").alias(ts_name))
-    at_first = (rows.withColumnRenamed("ts", ts_name).join(first, ["userId", ts_name])
-                .groupBy("userId").agg(F.max("level").alias(level_name)))
-    return first.join(at_first, "userId")
+def _page(spark: SparkSession, source_dir: str, page: str) -> DataFrame:
+    """Cleaned rows of one page; the page test reaches the Parquet scan."""
+    return clean_page(read_input(spark, source_dir, "log_events"), page)
+
+
+def _first_event(rows: DataFrame, ts_name: str, level_name: str) -> DataFrame:
+    """Per user: the smallest ts and the level of that row, 'paid' over 'free'
+    (greatest level) when tied rows disagree."""
+    return rows.groupBy("userId", "ts").agg(F.max("level").alias("level")).groupBy("userId").agg(
+        F.min("ts").alias(ts_name), F.min_by("level", "ts").alias(level_name))
 
 
 def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listeners who cancelled: when, their level then, and their plays before."""
-    logs = _logs(spark, source_dir)
-    churn = _first_event(logs, CANCEL_PAGE, "churned_at", "level")
-    plays = logs.where(F.col("page") == F.lit(PLAY_PAGE)).select("userId", "ts", "sessionId")
+    churn = _first_event(_page(spark, source_dir, CANCEL_PAGE), "churned_at", "level")
+    plays = _page(spark, source_dir, PLAY_PAGE).select("userId", "ts", "sessionId")
     before = (plays.join(churn.select("userId", "churned_at"), "userId")
               .where(F.col("ts") < F.col("churned_at"))
               .groupBy("userId").agg(
@@ -71,9 +72,8 @@ def churned_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def upgrade_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """For listeners who viewed the upgrade page: did they submit an upgrade
     within seven days of their first view."""
-    logs = _logs(spark, source_dir)
-    views = _first_event(logs, UPGRADE_PAGE, "first_view", "level_at_view")
-    submits = logs.where(F.col("page") == F.lit(SUBMIT_UPGRADE_PAGE)).select("userId", "ts")
+    views = _first_event(_page(spark, source_dir, UPGRADE_PAGE), "first_view", "level_at_view")
+    submits = _page(spark, source_dir, SUBMIT_UPGRADE_PAGE).select("userId", "ts")
     within = (submits.join(views.select("userId", "first_view"), "userId")
               .where((F.col("ts") >= F.col("first_view"))
                      & (F.col("ts") <= F.col("first_view") + F.lit(WEEK_MS)))
@@ -119,12 +119,12 @@ def level_history(logs: DataFrame) -> DataFrame:
 
 def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each listener's free and paid periods, which the users table does not keep."""
-    return level_history(_logs(spark, source_dir))
+    return level_history(_page(spark, source_dir, PLAY_PAGE))
 
 
 def level_conversions_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily number of free-to-paid, paid-to-free and other level changes."""
-    periods = level_history(_logs(spark, source_dir))
+    periods = level_history(_page(spark, source_dir, PLAY_PAGE))
     w = Window.partitionBy("user_id").orderBy("valid_from")
     changes = (periods.select("valid_from", "level", F.lag("level").over(w).alias("from_level"))
                .where(F.col("from_level").isNotNull()))
@@ -143,7 +143,7 @@ def user_level_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     which the users table, keeping only the current level, cannot."""
     from playstar.plans import star
 
-    logs = _logs(spark, source_dir)
+    logs = _page(spark, source_dir, PLAY_PAGE)
     state = read_input(spark, source_dir, "listener_state")
     users, _ = star.merge_users(star.compact_state(state).select(*star.USER_COLUMNS), state,
                                 star.user_rows(logs))

@@ -7,7 +7,7 @@ path prefix selects the files; the prefix filter reaches the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators.cleaning import drop_null_keys
@@ -71,14 +71,17 @@ def stage_song_catalog(spark: SparkSession, source_dir: str, prefix: str = SONG_
                   warehouse)
 
 
-def bad_log_lines(parsed: DataFrame) -> DataFrame:
-    """(path, line_no, reason) of every line that would fail staging, or a
-    later length check."""
+def line_reason() -> Column:
+    """Why a parsed log line would fail staging or a later length check, else NULL."""
     too_long = F.lit(False)
     for c, limit in LOG_LENGTH_LIMITS.items():
         too_long = too_long | F.coalesce(F.char_length(c) > F.lit(limit), F.lit(False))
-    reason = F.coalesce(F.col("_reason"), F.when(too_long, F.lit(TOO_LONG)))
-    return parsed.select("path", "line_no", reason.alias("reason")).where(
+    return F.coalesce(F.col("_reason"), F.when(too_long, F.lit(TOO_LONG)))
+
+
+def bad_log_lines(parsed: DataFrame) -> DataFrame:
+    """(path, line_no, reason) of every line that has a reason not to load."""
+    return parsed.select("path", "line_no", line_reason().alias("reason")).where(
         F.col("reason").isNotNull())
 
 

@@ -70,12 +70,6 @@ def in_bounds(stored: DataFrame, col: str, bounds: tuple) -> DataFrame:
                                            F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
 
 
-def within_range(stored: DataFrame, rows: DataFrame, col: str) -> DataFrame:
-    """``stored`` rows whose ``col`` lies within the range of ``rows`` (one
-    small aggregation over ``rows``)."""
-    return in_bounds(stored, col, time_bounds(rows, col))
-
-
 def run_concurrently(steps: list[Callable[[], None]]) -> None:
     """Run independent load steps from separate driver threads; re-raise the
     first failure after all have finished."""
@@ -122,6 +116,11 @@ class StarLoader:
     def _done(self, name: str, label: str) -> bool:
         return self.wh.has_write(name, label)
 
+    def write_once(self, name: str, df: DataFrame, label: str) -> None:
+        """Write one segment unless this batch has written it already."""
+        if not self._done(name, label):
+            self._write(name, df, label)
+
     # ------------------------------------------------------------ steps
 
     def reset(self) -> None:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from playstar.functions.keys import surrogate_key
 from playstar.functions.timecols import calendar_parts, from_epoch_ms
-from playstar.operators.checks import assert_no_violations, check_constraints
+from playstar.operators.checks import guard_rules, run_guarded
 from playstar.operators.cleaning import filter_events, project
-from playstar.operators.dedupe import asc, dedupe, distinct_rows, first_per_key, latest_per_key
+from playstar.operators.dedupe import asc, dedupe, distinct_rows, latest_per_key
 from playstar.operators.joins import lookup, new_rows, song_lookup
 from playstar.operators.loads import insert_new, merge_latest, upsert
 from playstar.operators.sequence import numbered_rows
@@ -131,13 +131,6 @@ def fact_rows(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
     return kept.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], "ts")
 
 
-def assert_fact_rules(rows: DataFrame) -> None:
-    """Fail when a kept play lacks level, location or user agent, or has a
-    level over four characters."""
-    report = check_constraints(rows, ["level", "location", "user_agent"], {"level": 4})
-    assert_no_violations(report, "songplays load")
-
-
 def number_fact(rows: DataFrame, start: int = 1, as_long: bool = False) -> DataFrame:
     """:func:`numbered_fact_rows` without the row count."""
     return numbered_fact_rows(rows, start, as_long)[0]
@@ -199,11 +192,6 @@ def merge_users(users_before: DataFrame, state: DataFrame, batch_rows: DataFrame
     return users, new_state
 
 
-def assert_user_rules(users: DataFrame) -> None:
-    report = check_constraints(users, [], {"gender": 1, "level": 4})
-    assert_no_violations(report, "users load")
-
-
 # ---------------------------------------------------------------- time
 
 def time_rows(fact: DataFrame) -> DataFrame:
@@ -244,14 +232,7 @@ class StarInputs:
         return fact_rows(self.plays(page), self.songs, self.artists, page)
 
     def numbered_fact(self, page: str | None = PLAY_PAGE) -> DataFrame:
-        rows = self.fact(page)
-        assert_fact_rules(rows)
-        return number_fact(rows)
-
-
-def plays_only(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return play_events(df).select(*(cols or df.columns))
-
-
-def first_row_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return first_per_key(df, keys, [asc(c) for c in order])
+        """The numbered fact; a play that breaks a rule of the table fails the
+        same pass that computes the rows."""
+        rows = guard_rules(self.fact(page), SONGPLAYS.required, SONGPLAYS.max_lengths)
+        return run_guarded(lambda: number_fact(rows), "songplays load")

@@ -102,6 +102,8 @@ TIME = TableSpec(
     keys=("start_time",),
     sort_keys=("start_time",),
 )
+# Raw lines that could not load in the newest batch.
+BAD_LINES = TableSpec("bad_lines", _schema("path STRING, line_no INT, reason STRING"), kind="snapshot")
 # Per-user state kept between loads: the users columns plus the event time
 # (epoch milliseconds) of the row.
 LISTENER_STATE = TableSpec(
@@ -121,7 +123,7 @@ DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 STAR = (USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 # Every table of the load, dimensions created before the fact.
 ALL_TABLES = (STAGING_LOGS, STAGING_SONGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS, LISTENER_STATE)
-SPECS = {spec.name: spec for spec in ALL_TABLES}
+SPECS = {spec.name: spec for spec in (*ALL_TABLES, BAD_LINES)}
 
 # Input tables as stored in a source folder (one Parquet dataset each).
 RAW_LOG_SCHEMA = _schema(LOG_DDL.replace("userId INT", "userId STRING") + ", src_file STRING")

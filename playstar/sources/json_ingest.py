@@ -47,15 +47,9 @@ def _extract(v: Column, field: T.StructField, path: str | None = None
     return typed, text.isNotNull() & typed.isNull()
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
-                paths: dict[str, str] | None = None) -> DataFrame:
-    """Parse non-empty JSON lines into ``schema`` columns plus ``_reason``.
-
-    Other columns of ``lines`` (such as path and line number) are kept in
-    front.  Each column reads the top-level key of its own name, or the JSON
-    path given for it in ``paths``.  Keys not in the schema are ignored; a
-    missing key gives NULL.
-    """
+def parse_objects(lines: DataFrame, body: str = "body") -> tuple[DataFrame, Column]:
+    """Non-empty lines with ``_v``, an array that holds the parsed line first, and
+    the condition that a line is exactly one JSON object."""
     keep = [c for c in lines.columns if c != body]
     # The parser stops after the first value, so a line is read as an array that
     # ends in the line's own hash: only if exactly one value precedes it is the
@@ -65,8 +59,21 @@ def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
     parsed = lines.where(F.col(body) != F.lit("")).select(
         *keep, mark.alias("_mark"), F.btrim(F.col(body), F.lit(" \t\r\n")).startswith("{").alias("_obj"),
         F.explode(F.array(F.try_parse_json(wrapped))).alias("_v"))
-    is_object = F.col("_obj") & F.coalesce(
+    return parsed, F.col("_obj") & F.coalesce(
         F.try_variant_get("_v", "$[1]", "bigint") == F.col("_mark"), F.lit(False))
+
+
+def parse_lines(lines: DataFrame, schema: T.StructType, body: str = "body",
+                paths: dict[str, str] | None = None) -> DataFrame:
+    """Parse non-empty JSON lines into ``schema`` columns plus ``_reason``.
+
+    Other columns of ``lines`` (such as path and line number) are kept in
+    front.  Each column reads the top-level key of its own name, or the JSON
+    path given for it in ``paths``.  Keys not in the schema are ignored; a
+    missing key gives NULL.
+    """
+    keep = [c for c in lines.columns if c != body]
+    parsed, is_object = parse_objects(lines, body)
     values, failures = [], []
     for field in schema.fields:
         value, failed = _extract(F.col("_v"), field, (paths or {}).get(field.name))

@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("log_events", "song_records", "json_lines", "listener_state")
+INPUT_TABLES = ("log_events", "song_records", "json_lines", "listener_state", "song_deliveries")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
