@@ -237,3 +237,15 @@ def test_distinct_rows_insert_conflicting_artists_twice(spark, source):
     songs = star.insert_new_songs(empty.withColumnRenamed("artist_id", "song_id"), catalog,
                                   one_per_key=False).collect()
     assert sorted(r.song_id for r in songs) == ["SO1", "SO2", "SO3", "SO4"]
+
+
+def test_every_log_row_is_accounted_for(spark, source):
+    from playstar.plans import accounting
+    from playstar.sources.inputs import read_input
+
+    rows = {r.src_file: tuple(r)[1:] for r in accounting.account_for_log_rows(spark, source).collect()}
+    # n_rows, no_key, other_page, missing, loaded, repeated
+    assert rows == {DAY1: (7, 1, 1, 0, 4, 1), DAY2: (3, 0, 0, 0, 2, 1)}
+    nothing = spark.createDataFrame([], "start_time timestamp_ntz, user_id int, session_id int")
+    lost = accounting.row_accounts(read_input(spark, source, "log_events"), nothing)
+    assert {r.src_file: r.missing for r in lost.collect()} == {DAY1: 5, DAY2: 3}
