@@ -34,10 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without text that occurs earlier in the corpus."""
-    cleaned = bwt.remove_repeated_bytes(docs, whole_characters=True).select(
-        F.col("doc_id").alias("_doc"), F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text", "n_chars").join(cleaned, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
+    cleaned = bwt.remove_repeated_bytes(docs, whole_characters=True, carried=others)
+    return cleaned.withColumn("text", F.col("kept").cast("string")).withColumn(
+        "n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ the window length are the repeated strings.  No suffixes are sorted again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playstar.llm import repeats
 from playstar.llm.text import BYTE_VALUES, Rolling, pieces, utf8
@@ -110,7 +111,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc").to_numpy()
+            ids, places = batch.column("doc").to_numpy(), batch.column("begin").to_numpy()
             data, at = utf8(batch.column("text"))
             for first, last in pieces(at, CHUNK_BYTES):
                 # A long document is read in overlapping parts; runs may end anywhere.
@@ -128,7 +129,8 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
                     if len(valid):
                         yield repeats.make_runs(
                             rolling, anchors, valid, lambda a: grams[a], width,
-                            np.repeat(ids[first:last], sizes), np.repeat(at[first:last] - begin, sizes), within=True)
+                            np.repeat(ids[first:last], sizes),
+                            np.repeat(at[first:last] - begin - places[first:last], sizes), within=True)
 
     return docs.mapInArrow(run, repeats.RUNS)
 
@@ -145,18 +147,18 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
         for batch in batches:
             data, at = utf8(batch.column("text"))
             rows = []
-            for row, wanted in enumerate(batch.column("found").to_pylist()):
+            for row in range(batch.num_rows):
                 text = data[at[row]:at[row + 1]].tobytes()
-                doc = batch.column("doc")[row].as_py()
-                for f in wanted:
+                doc, begin = batch.column("doc")[row].as_py(), batch.column("begin")[row].as_py()
+                for f in repeats.runs_of(batch, row):
                     anchor, stop = f["lo"] + f["anchor"], f["lo"] + f["n"]
                     middle = min(stop, max(f["lo"], anchor - quarter))
                     for lo, hi, core in ((f["lo"], middle, (anchor - quarter, anchor + half)),
                                          (middle, stop, (anchor, anchor + half + quarter))):
                         if lo < hi:
-                            rows.append((text[core[0]:core[1]], doc, lo, text[lo:hi + width - 1]))
+                            rows.append((text[core[0]:core[1]], doc, begin + lo, text[lo:hi + width - 1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
+                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
                 ["core", "doc", "lo", "piece"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +170,8 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
             later = np.concatenate([[False], group[by][1:] == group[by][:-1]])[:len(by)]
             yield pa.RecordBatch.from_arrays([pa.array(doc[by][later]), pa.array(lo[by][later])], ["doc", "lo"])
 
-    parts = texts.join(repeats.to_compare(found), "doc").mapInArrow(cut, "core binary, doc long, lo long, piece binary").withColumn(
-        "core", F.xxhash64("core"))
+    parts = texts.join(repeats.to_compare(found), ["doc", "part"]).mapInArrow(
+        cut, "core binary, doc long, lo long, piece binary").withColumn("core", F.xxhash64("core"))
     return parts.repartition("core").sortWithinPartitions("core").mapInArrow(
         compare, "doc long, lo long")
 
@@ -205,20 +207,26 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             first = last
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: bool = False,
+                          carried: Sequence[str] = ()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (removed
     stretches as start and end byte) and ``kept``, the remaining bytes.
 
     A byte is removed if it lies in a string of ``width`` bytes that also starts
     earlier, in a document with a smaller ``doc_id`` or before in the same one.
+    Every row is a document; those with one ``doc_id``, or none, have a fixed order.
     Strings never cross documents.  NULL counts as empty text.  With
     ``whole_characters`` a character stays unless all its bytes go, so what is left
-    is valid text.
+    is valid text.  The row's ``carried`` columns follow.
     """
-    texts = repeats.with_ids(docs)
-    found = repeats.by_document(repeats.judge_runs(window_runs(texts, width), within=True))
-    marked = repeats.with_repeats(texts, found, compared_windows(texts, found, width))
-    schema = "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary"
+    texts = repeats.with_places(docs, carried)
+    first = texts.filter("NOT copy")
+    found = repeats.by_document(repeats.judge_runs(window_runs(first, width), within=True))
+    marked = repeats.with_repeats(texts, found, compared_windows(first, found, width))
+    schema = StructType.fromDDL(
+        "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
+    if carried:
+        schema = schema.add(texts.schema["carried"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +251,9 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(part, 1000), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
+                     pa.array(kept, pa.binary()), *[batch.column("carried").slice(part, 1000) for _ in carried[:1]]],
+                    schema.names)
 
-    return marked.mapInArrow(cut, schema).withColumn(
-        "doc_id", F.nullif("doc_id", F.lit(repeats.NO_ID)))
+    return marked.mapInArrow(cut, schema).select(
+        F.nullif("doc_id", F.lit(repeats.NO_ID)).alias("doc_id"), "n_bytes", "n_removed", "spans", "kept",
+        *[F.col("carried")[name].alias(name) for name in carried])

@@ -75,7 +75,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
     """Runs of windows of ``width`` words that share an anchor symbol."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc").to_numpy()
+            ids, places = batch.column("doc").to_numpy(), batch.column("begin").to_numpy()
             for first, hashes, at in _words(batch.column("text")):
                 sizes = np.diff(at)
                 if not len(hashes) or sizes.max() < width:
@@ -88,7 +88,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
                 # Symbols that start here lie in the window with all that decides them.
                 inner = width - 2 * REACH - LONGEST + 1
                 anchors = repeats.sliding_choice(value[REACH:], inner) + REACH
-                begin = np.repeat(at[:-1], sizes)
+                begin = np.repeat(at[:-1] - places[first:first + len(sizes)], sizes)
                 valid = np.flatnonzero(np.arange(len(hashes)) + width <= np.repeat(at[1:], sizes))
                 rolling = Rolling(hashes)
                 yield repeats.make_runs(
@@ -103,23 +103,26 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
     """Windows of the runs to compare that also start in an earlier document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, wanted = batch.column("doc").to_numpy(), batch.column("found").to_pylist()
+            ids, places = batch.column("doc").to_numpy(), batch.column("begin").to_numpy()
+            wanted = [repeats.runs_of(batch, row) for row in range(batch.num_rows)]
             for first, hashes, at in _words(batch.column("text")):
                 rolling = Rolling(hashes)
                 start = [np.arange(f["lo"], f["lo"] + f["n"]) for row in range(len(at) - 1)
                          for f in wanted[first + row]]
                 row = np.repeat(np.arange(len(at) - 1),
                                 [sum(f["n"] for f in wanted[first + row]) for row in range(len(at) - 1)])
-                start = np.concatenate(start)
+                start = np.concatenate([np.zeros(0, np.int64), *start])
                 where = at[row] + start
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rolling.spans(where, where + width).view(np.int64)),
-                     pa.array(ids[first + row]), pa.array(start)], ["window", "doc", "lo"])
+                     pa.array(ids[first + row]), pa.array(places[first + row] + start)], ["window", "doc", "lo"])
 
-    windows = texts.join(repeats.to_compare(found), "doc").mapInArrow(run, "window long, doc long, lo long")
-    firsts = windows.groupBy("window").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter(
+    windows = texts.join(repeats.to_compare(found), ["doc", "part"]).mapInArrow(
+        run, "window long, doc long, lo long")
+    document = F.struct("doc", F.shiftright("lo", repeats.PLACE).alias("place"))
+    firsts = windows.groupBy("window").agg(F.min(document).alias("first"), F.max(document).alias("last")).filter(
         "first < last").select("window", "first")
-    return windows.join(firsts, "window").filter("doc > first").select("doc", "lo")
+    return windows.join(firsts, "window").filter(document > F.col("first")).select("doc", "lo")
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
@@ -128,11 +131,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
 
     A word is removed if it lies in a window of ``width`` words that also starts
     in a document with a smaller ``doc_id``.  Repeats within one document stay.
+    Every row is a document; those with one ``doc_id``, or none, have a fixed order.
     NULL and empty texts have no words and give an empty text.
     """
-    texts = repeats.with_ids(docs)
-    found = repeats.by_document(repeats.judge_runs(window_runs(texts, width), within=False))
-    marked = repeats.with_repeats(texts, found, compared_windows(texts, found, width))
+    texts = repeats.with_places(docs)
+    first = texts.filter("NOT copy")
+    found = repeats.by_document(repeats.judge_runs(window_runs(first, width), within=False))
+    marked = repeats.with_repeats(texts, found, compared_windows(first, found, width))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,11 +17,11 @@ they move.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.llm.text import MIX, Rolling, mixed
@@ -32,11 +32,29 @@ FIELD = 20
 # States of a run: not judged yet, a repeat as a whole, or to be compared by window.
 OPEN, REPEAT, COMPARE = 0, 1, 2
 NO_ID = -2 ** 63
+# Rows may share an id.  Each row's positions then start at a place of its own: the
+# upper 24 bits are from a hash of the text, the next 8 tell apart texts that agree
+# in them, and the lower 31 hold any position in a text.
+PLACE, GROUP = 31, 39
 
 
-def with_ids(docs: DataFrame) -> DataFrame:
-    """Text with a join key that is never NULL; both joins with it share one exchange."""
-    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
+def with_places(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every row's text with its ``doc`` (never NULL), ``part`` and ``begin``.
+
+    Documents are ordered by ``doc``, then by ``begin``, where the row's positions
+    start.  Rows that also have the same text as one before are marked as ``copy``.
+    This follows from the rows' content alone, so it is the same whenever it is
+    computed, and all uses of the texts share one exchange.  ``carried`` columns come
+    along in a struct.
+    """
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
+        F.xxhash64("text").bitwiseAND(F.lit((1 << 63 - GROUP) - 1)).alias("part"), "text",
+        *[F.struct(*carried).alias("carried")][:len(carried)])
+    same = Window.partitionBy("doc", "part").orderBy("text")
+    return texts.withColumns({
+        "begin": F.shiftleft("part", GROUP) + F.shiftleft(F.dense_rank().over(same).cast("long") - 1, PLACE),
+        "copy": F.row_number().over(same) > F.rank().over(same)})
 
 
 def make_runs(values: Rolling, anchors: np.ndarray, valid: np.ndarray, keys: Callable[[np.ndarray], np.ndarray],
@@ -44,8 +62,8 @@ def make_runs(values: Rolling, anchors: np.ndarray, valid: np.ndarray, keys: Cal
     """Runs of the windows at ``valid`` starts.
 
     ``anchors`` gives each start's anchor, ``doc`` and ``begin`` each start's
-    document and that document's first position.  ``within``: repeats inside one
-    document count.
+    document and what to take from a position to get its place in that document.
+    ``within``: repeats inside one document count.
     """
     chosen = anchors[valid]
     first = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]])[:len(chosen)])
@@ -56,7 +74,7 @@ def make_runs(values: Rolling, anchors: np.ndarray, valid: np.ndarray, keys: Cal
     owner, start = doc[lo], lo - begin[lo]
     state = np.zeros(len(lo), np.int64)
     order = np.lexsort((start, owner, full, key))
-    repeat, _ = _repeats(key[order], full[order], owner[order], within)
+    repeat, _ = _repeats(key[order], full[order], owner[order], start[order], within)
     state[order[repeat]] = REPEAT
     # Runs already judged need not meet others; another key spreads them.
     key = np.where(state == REPEAT, mixed(owner.astype(np.uint64) + start.astype(np.uint64) * MIX), key)
@@ -66,7 +84,8 @@ def make_runs(values: Rolling, anchors: np.ndarray, valid: np.ndarray, keys: Cal
          pa.array(shape)], ["key", "full", "doc", "lo", "shape"])
 
 
-def _repeats(key: np.ndarray, full: np.ndarray, doc: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
+def _repeats(key: np.ndarray, full: np.ndarray, doc: np.ndarray, lo: np.ndarray, within: bool
+             ) -> tuple[np.ndarray, np.ndarray]:
     """For runs sorted by key, content and place: which repeat an earlier one, and
     where each group of equal runs begins."""
     new = np.ones(len(key), bool)
@@ -74,7 +93,7 @@ def _repeats(key: np.ndarray, full: np.ndarray, doc: np.ndarray, within: bool) -
     if within:
         return ~new, new
     first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
-    return doc != doc[first], new
+    return (doc != doc[first]) | (lo >> PLACE != lo[first] >> PLACE), new
 
 
 def judge_runs(runs: DataFrame, within: bool) -> DataFrame:
@@ -101,9 +120,9 @@ def _judge(columns: list[np.ndarray], within: bool, last: bool) -> tuple[list[np
     key, full, doc, lo = columns[:4]
     order = np.lexsort((lo, doc, full, key))
     columns = [c[order] for c in columns]
-    key, full, doc, shape = columns[0], columns[1], columns[2], columns[4]
+    key, full, doc, lo, shape = columns
     state = shape & (1 << FIELD) - 1
-    repeat, new = _repeats(key, full, doc, within)
+    repeat, new = _repeats(key, full, doc, lo, within)
     state[repeat & (state == OPEN)] = REPEAT
     waiting = (state == OPEN) & (key == key[-1]) & (not last) if len(key) else np.zeros(0, bool)
     # A key with several contents has several groups: they may share windows.
@@ -116,33 +135,48 @@ def _judge(columns: list[np.ndarray], within: bool, last: bool) -> tuple[list[np
     return [c[waiting] for c in columns], [c[out] for c in columns]
 
 
+def _part() -> Column:
+    return F.shiftright("lo", GROUP).alias("part")
+
+
 def by_document(judged: DataFrame) -> DataFrame:
-    """Judged runs gathered by document, in ``found``.
+    """Judged runs gathered by ``doc`` and ``part``, in ``found``.
 
     Both uses of the result share one exchange, so runs are judged once.
     """
-    return judged.groupBy("doc").agg(F.collect_list(F.struct("lo", "shape")).alias("runs")).select(
-        "doc", F.transform("runs", lambda r: F.struct(
+    return judged.groupBy("doc", _part()).agg(F.collect_list(F.struct("lo", "shape")).alias("runs")).select(
+        "doc", "part", F.transform("runs", lambda r: F.struct(
             r["lo"].alias("lo"), *[F.shiftright(r["shape"], at * FIELD).bitwiseAND((1 << FIELD) - 1).alias(name)
                                    for at, name in enumerate(("state", "n", "anchor"))])).alias("found"))
 
 
 def to_compare(found: DataFrame) -> DataFrame:
     """Of the gathered runs those to compare by window."""
-    return found.select("doc", F.filter("found", lambda r: r["state"] == COMPARE).alias("found")).filter(
+    return found.select("doc", "part", F.filter("found", lambda r: r["state"] == COMPARE).alias("found")).filter(
         F.size("found") > 0)
 
 
 def with_repeats(texts: DataFrame, found: DataFrame, windows: DataFrame) -> DataFrame:
     """Texts with their repeated runs (``found``) and single repeated windows (``windows``)."""
-    runs = found.select("doc", F.filter("found", lambda r: r["state"] == REPEAT).alias("found"))
-    single = windows.groupBy("doc").agg(F.collect_list("lo").alias("windows"))
-    return texts.join(runs, "doc", "left").join(single, "doc", "left")
+    runs = found.select("doc", "part", F.filter("found", lambda r: r["state"] == REPEAT).alias("found"))
+    single = windows.groupBy("doc", _part()).agg(F.collect_list("lo").alias("windows"))
+    return texts.join(runs, ["doc", "part"], "left").join(single, ["doc", "part"], "left")
+
+
+def runs_of(batch: pa.RecordBatch, row: int) -> list[dict]:
+    """The gathered runs that lie in this row's text, by position in it."""
+    begin = batch.column("begin")[row].as_py()
+    return [r | {"lo": r["lo"] - begin} for r in batch.column("found")[row].as_py() or []
+            if r["lo"] >> PLACE == begin >> PLACE]
 
 
 def covered(batch: pa.RecordBatch, row: int, width: int, size: int) -> np.ndarray | None:
     """Mask of a text's positions that lie in a repeated window; None if it has none."""
-    runs, windows = batch.column("found")[row].as_py() or [], batch.column("windows")[row].as_py() or []
+    if batch.column("copy")[row].as_py():
+        return np.ones(size, bool) if size >= width else None
+    begin = batch.column("begin")[row].as_py()
+    runs = runs_of(batch, row)
+    windows = [lo - begin for lo in batch.column("windows")[row].as_py() or [] if lo >> PLACE == begin >> PLACE]
     if not runs and not windows:
         return None
     start = np.array([r["lo"] for r in runs] + windows)

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers.models import Unigram
 
+import corpus_pipeline
 from playstar.llm import (
     bagminhash, bitslice, bwt, bytepair, mixing, quality, recompression, recurrent, toxicity, unigram,
 )
@@ -81,6 +82,24 @@ def test_repeated_bytes_match_brute_force(docs, texts):
     assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in got} == want
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(n))
+    passage = text(80)
+    texts = [text(90), text(20) + " " + passage, passage + " " + text(70), text(3), None]
+    rows = [(i, t, "en", 0) for t in texts for i in (None, None, 7)] + [(9, text(60), "de", 0)] * 3
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long").repartition(4)
+    words = collections.Counter(w for _, t, _, _ in rows for w in {*(t or "").split()} if len((t or "").split()) > 3)
+    for kept in (
+            [(r.doc_id, r.kept) for r in recompression.remove_repeated_passages(table).collect()],
+            [(r.doc_id, bytes(r.kept).decode()) for r in bwt.remove_repeated_bytes(table).collect()],
+            [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_text(spark, table, "").collect()]):
+        assert collections.Counter(i for i, _ in kept) == collections.Counter(r[0] for r in rows)
+        left = collections.Counter(w for _, t in kept if len(t.split()) > 3 for w in t.split())
+        assert left == dict.fromkeys(words, 1)
+        assert sum(len(t.split()) == 3 for _, t in kept) == 3
+
+
 def test_merged_transforms_find_every_repeated_string(monkeypatch):
     monkeypatch.setattr(bwt, "SHARD_BYTES", 30)
     rng = random.Random(1)
