@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -135,11 +136,13 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, repeats.RUNS)
 
 
-def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFrame:
-    """Windows of the runs to compare that occur earlier, by merged transforms.
+def compared_pieces(texts: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """Pieces of text with the windows of the runs to compare, and the ``core`` by which they meet.
 
     A run's windows hold half a window around the anchor and, to its left or its
-    right, a quarter more; the runs are divided by these three quarters.
+    right, a quarter more; the runs are divided by these three quarters.  Where a
+    crowd of different runs has one anchor, the core grows to the whole window, so
+    only equal windows meet.  They need no merge and have an empty piece.
     """
     half, quarter = width // 2, width // 4
 
@@ -152,6 +155,9 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
                 doc, begin = batch.column("doc")[row].as_py(), batch.column("begin")[row].as_py()
                 for f in repeats.runs_of(batch, row):
                     anchor, stop = f["lo"] + f["anchor"], f["lo"] + f["n"]
+                    if f["state"] == repeats.CROWDED:
+                        rows += [(text[lo:lo + width], doc, begin + lo, b"") for lo in range(f["lo"], stop)]
+                        continue
                     middle = min(stop, max(f["lo"], anchor - quarter))
                     for lo, hi, core in ((f["lo"], middle, (anchor - quarter, anchor + half)),
                                          (middle, stop, (anchor, anchor + half + quarter))):
@@ -161,8 +167,22 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.binary(), pa.int64(), pa.int64(), pa.binary()))],
                 ["core", "doc", "lo", "piece"])
 
+    return texts.join(repeats.to_compare(found), ["doc", "part"]).mapInArrow(
+        cut, "core binary, doc long, lo long, piece binary").withColumn("core", F.xxhash64("core"))
+
+
+def compared_windows(pieces: DataFrame, width: int) -> DataFrame:
+    """Windows of the compared pieces that occur earlier, by merged transforms."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
+            whole = pc.equal(pc.binary_length(rows.column("piece")), 0)
+            equal, rows = rows.filter(whole), rows.filter(pc.invert(whole))
+            if equal.num_rows:
+                core = equal.column("core").to_numpy()
+                yield from equal.select(["doc", "lo"]).filter(
+                    pa.array(np.concatenate([[False], core[1:] == core[:-1]]))).to_batches()
+            if not rows.num_rows:
+                continue
             doc, lo = rows.column("doc").to_numpy(), rows.column("lo").to_numpy()
             string, start, group = repeated_starts(rows.column("piece").to_pylist(), width)
             doc, lo = doc[string], lo[string] + start
@@ -170,16 +190,15 @@ def compared_windows(texts: DataFrame, found: DataFrame, width: int) -> DataFram
             later = np.concatenate([[False], group[by][1:] == group[by][:-1]])[:len(by)]
             yield pa.RecordBatch.from_arrays([pa.array(doc[by][later]), pa.array(lo[by][later])], ["doc", "lo"])
 
-    parts = texts.join(repeats.to_compare(found), ["doc", "part"]).mapInArrow(
-        cut, "core binary, doc long, lo long, piece binary").withColumn("core", F.xxhash64("core"))
-    return parts.repartition("core").sortWithinPartitions("core").mapInArrow(
+    return pieces.repartition("core").sortWithinPartitions("core", "doc", "lo").mapInArrow(
         compare, "doc long, lo long")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by core in tables of about ``MERGE_BYTES`` that never divide a core.
 
-    Cores of one row have nothing to be compared with and are left out.
+    Cores of one row have nothing to be compared with and are left out.  Equal whole
+    windows may be many; each table with some of them begins with the first.
     """
     held = None
     for batch in chain(batches, [None]):
@@ -192,6 +211,9 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         starts = np.flatnonzero(np.concatenate([[True], core[1:] != core[:-1]]))
         limit = starts[-1] if batch is not None else len(core)
         held = rows.slice(limit) if batch is not None else None
+        if held is not None and held.num_rows > 1 and not held.column("piece")[0].as_py():
+            yield held
+            held = held.take([0])
         count = np.diff(np.append(starts, len(core)))
         keep = np.flatnonzero(np.repeat(count > 1, count)[:limit])
         if not len(keep):
@@ -222,7 +244,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
     texts = repeats.with_places(docs, carried)
     first = texts.filter("NOT copy")
     found = repeats.by_document(repeats.judge_runs(window_runs(first, width), within=True))
-    marked = repeats.with_repeats(texts, found, compared_windows(first, found, width))
+    marked = repeats.with_repeats(texts, found, compared_windows(compared_pieces(first, found, width), width))
     schema = StructType.fromDDL(
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
     if carried:

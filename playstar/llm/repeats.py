@@ -18,6 +18,7 @@ they move.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,10 @@ from playstar.llm.text import MIX, Rolling, mixed
 RUNS = "key long, full long, doc long, lo long, shape long"
 # The shape holds a run's state, number of windows and distance to its anchor.
 FIELD = 20
-# States of a run: not judged yet, a repeat as a whole, or to be compared by window.
-OPEN, REPEAT, COMPARE = 0, 1, 2
+# States of a run: not judged yet, a repeat as a whole, or to be compared by window,
+# with few others or with a crowd of more than ``CROWD`` different ones.
+OPEN, REPEAT, COMPARE, CROWDED = 0, 1, 2, 3
+CROWD = 1000
 NO_ID = -2 ** 63
 # Rows may share an id.  Each row's positions then start at a place of its own: the
 # upper 24 bits are from a hash of the text, the next 8 tell apart texts that agree
@@ -101,15 +104,16 @@ def judge_runs(runs: DataFrame, within: bool) -> DataFrame:
     names = runs.columns
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None                     # first runs of the key that is still coming in
-        for batch in batches:
-            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-            if held is not None:
-                columns = [np.concatenate(pair) for pair in zip(held, columns)]
-            held, done = _judge(columns, within, last=False)
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, done)), names)
-        if held is not None:
-            _, done = _judge(held, within, last=True)
+        held = [[np.zeros(0, np.int64)] * len(names)]   # first runs of the key that is still coming in
+        waiting = 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                waiting += batch.num_rows
+                if waiting < len(held[0][0]):
+                    continue            # a crowd is sorted again only when it has doubled
+            first, done = _judge([np.concatenate(c) for c in zip(*held)], within, last=batch is None)
+            held, waiting = [first], 0
             yield pa.RecordBatch.from_arrays(list(map(pa.array, done)), names)
 
     return runs.repartition("key").sortWithinPartitions("key", "doc", "lo").mapInArrow(judge, RUNS)
@@ -128,8 +132,9 @@ def _judge(columns: list[np.ndarray], within: bool, last: bool) -> tuple[list[np
     # A key with several contents has several groups: they may share windows.
     starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
     groups = np.add.reduceat(new.astype(int), starts) if len(key) else np.zeros(0, int)
-    several = np.repeat(groups > 1, np.diff(np.append(starts, len(key))))
-    state[(state == OPEN) & several & ~waiting] = COMPARE
+    groups = np.repeat(groups, np.diff(np.append(starts, len(key))))
+    judged = (state == OPEN) & (groups > 1) & ~waiting
+    state[judged] = np.where(groups > CROWD, CROWDED, COMPARE)[judged]
     columns[4] = shape >> FIELD << FIELD | state
     out = state != OPEN
     return [c[waiting] for c in columns], [c[out] for c in columns]
@@ -152,7 +157,7 @@ def by_document(judged: DataFrame) -> DataFrame:
 
 def to_compare(found: DataFrame) -> DataFrame:
     """Of the gathered runs those to compare by window."""
-    return found.select("doc", "part", F.filter("found", lambda r: r["state"] == COMPARE).alias("found")).filter(
+    return found.select("doc", "part", F.filter("found", lambda r: r["state"] >= COMPARE).alias("found")).filter(
         F.size("found") > 0)
 
 

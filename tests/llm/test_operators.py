@@ -20,7 +20,7 @@ from tokenizers.models import Unigram
 
 import corpus_pipeline
 from playstar.llm import (
-    bagminhash, bitslice, bwt, bytepair, mixing, quality, recompression, recurrent, toxicity, unigram,
+    bagminhash, bitslice, bwt, bytepair, mixing, quality, recompression, recurrent, repeats, toxicity, unigram,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,6 +100,25 @@ def test_rows_that_share_an_id_are_documents_of_their_own(spark):
         assert sum(len(t.split()) == 3 for _, t in kept) == 3
 
 
+def test_a_passage_in_many_surroundings_is_merged_in_bounded_groups(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = text(150)
+    rows = [(i, text(110) + passage + text(110)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    texts = repeats.with_places(table)
+    found = repeats.by_document(repeats.judge_runs(bwt.window_runs(texts, 100), within=True))
+    pieces = bwt.compared_pieces(texts, found, 100)
+    merged = pieces.filter(F.length("piece") > 0).groupBy("core").count().agg(F.max("count")).first()[0]
+    assert (merged or 0) <= 2 * repeats.CROWD
+    seen = set()
+    got = {r.doc_id: r.n_removed for r in bwt.remove_repeated_bytes(table).collect()}
+    for i, t in rows:
+        windows = [t[s:s + 100] for s in range(len(t) - 99)]
+        assert got[i] == len({s + k for s, w in enumerate(windows) if w in seen for k in range(100)})
+        seen.update(windows)
+
+
 def test_merged_transforms_find_every_repeated_string(monkeypatch):
     monkeypatch.setattr(bwt, "SHARD_BYTES", 30)
     rng = random.Random(1)
