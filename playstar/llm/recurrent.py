@@ -29,7 +29,7 @@ END = OWN_CLASSES + ENDINGS + OTHER_ENDINGS     # class of the end of a text
 CLASSES = END + 1                               # as an input, this stands for its start
 # Words whose counts every task holds; the counts of rarer ones are joined.
 SHARED_WORDS = 65_536
-ROUNDS, TRAINED_SHARE = 6, 4
+ROUNDS = 6
 
 
 def trained_documents(doc_id: Column) -> Column:
@@ -37,6 +37,11 @@ def trained_documents(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 != 2, F.lit(True))
 
 
+def training_round(doc_id: Column) -> Column:
+    """The round in which the network learns from a document."""
+    return F.pmod(F.xxhash64(doc_id, F.lit(4)), F.lit(ROUNDS))
+
+
 def lower_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """For ranges of rows: first, last, word hashes, their last two bytes, and the rows' bounds.
 
@@ -219,11 +224,10 @@ def inputs_of(targets: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
-    """Train in rounds over a fixed share of the documents, each used once."""
+    """Train in rounds that together cover all documents, each used once."""
     model = Gru(vocabulary.frequency)
     context = docs.sparkSession.sparkContext
     words = context.broadcast(vocabulary)
-    slot = F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(ROUNDS * TRAINED_SHARE))
     for turn in range(ROUNDS):
         start = context.broadcast(model)
 
@@ -250,7 +254,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
                 [pa.array(np.arange(len(flat))), pa.array(flat * tokens), pa.array(np.full(len(flat), float(tokens)))],
                 ["i", "weighted", "tokens"])
 
-        averaged = docs.filter(slot == turn).select("text").mapInArrow(
+        averaged = docs.filter(training_round(F.col("doc_id")) == turn).select("text").mapInArrow(
             run, "i long, weighted double, tokens double").groupBy("i").agg(
             F.try_divide(F.sum("weighted"), F.sum("tokens")).alias("w")).orderBy("i").toPandas()["w"].to_numpy()
         if len(averaged) and np.isfinite(averaged).all():

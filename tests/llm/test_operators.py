@@ -214,6 +214,12 @@ def test_language_model_beats_its_base_and_base_is_exact(docs, texts):
         assert math.isclose(r.base_score, base, rel_tol=1e-6) and r.score < 0
 
 
+def test_training_rounds_cover_every_document(spark):
+    ids = spark.range(1000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"))
+    rounds = ids.select(recurrent.training_round(F.col("doc_id")).alias("turn")).collect()
+    assert {r.turn for r in rounds} == set(range(recurrent.ROUNDS))
+
+
 def test_byte_pairs_equal_the_public_encoder(spark, docs, texts):
     tokens = bytepair.read_ranks(spark, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
     public = tiktoken.Encoding("public", pat_str=bytepair.SPLIT_PATTERN, special_tokens={},
