@@ -263,7 +263,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
+    """One row per input row: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text and its end,
@@ -272,7 +272,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     an empty text, which is its end alone.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
     learnt = docs.filter(trained_documents(F.col("doc_id")))
     counts = word_counts(learnt).checkpoint()
     vocabulary = Vocabulary(counts, learnt.count())
@@ -310,27 +310,33 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 new = np.flatnonzero(np.concatenate([[True], (pair[:, 1:] != pair[:, :-1]).any(axis=0)])[:pair.shape[1]])
                 times = np.diff(np.append(new, pair.shape[1]))
                 which = pair[0, new].astype(np.int64)
-                ids = batch.column("doc_id").slice(first, rows)
+                ids, content = (batch.column(name).slice(first, rows) for name in ("doc_id", "content"))
                 table = np.arange(rows)
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([ids, ids.take(pa.array(which))]),
+                     pa.concat_arrays([content, content.take(pa.array(which))]),
                      pa.array(np.concatenate([hashes[:0], table.astype(np.uint64), pair[1, new]]).view(np.int64)),
                      pa.array(np.concatenate([np.zeros(rows, np.int64), times])),
                      pa.array(np.concatenate([np.diff(bounds) + 1, 0 * times])),
                      pa.array(np.concatenate([np.bincount(row, shared, rows).astype(np.int64), 0 * times])),
                      pa.array(np.concatenate([np.bincount(row, logs, rows), 0.0 * times])),
                      pa.array(np.concatenate([score, 0.0 * times]))],
-                    ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"])
+                    ["doc_id", "content", "word", "times", "n_tokens", "n_known", "base", "score"])
 
-    parts = docs.mapInArrow(run, "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double")
+    parts = docs.mapInArrow(run, "doc_id long, content long, word long, times long, n_tokens long, n_known long, "
+                                 "base double, score double")
     seen = F.coalesce("n", F.lit(0))
     log = F.col("times") * F.log10(seen + 1)
     total, types = float(vocabulary.total), vocabulary.types
     end_known = int(vocabulary.documents > 0)
-    return parts.join(counts.select("word", "n"), "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0)) + end_known).alias("n_known"),
-        F.sum(F.col("base") + log).alias("base"), F.sum(F.col("score") + log).alias("score")).select(
+    # Rows with the same id and text are summed together, shared out evenly and listed one by one.
+    rows = F.count_if(F.col("n_tokens") > 0)
+    known = F.sum("n_known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))
+    return parts.join(counts.select("word", "n"), "word", "left").groupBy("doc_id", "content").agg(
+        rows.alias("rows"), (F.sum("n_tokens") / rows).cast("long").alias("n_tokens"),
+        ((known / rows).cast("long") + end_known).alias("n_known"),
+        (F.sum(F.col("base") + log) / rows).alias("base"), (F.sum(F.col("score") + log) / rows).alias("score")).select(
+        "*", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int")))).select(
         "doc_id", (~trained_documents(F.col("doc_id"))).alias("held_out"), "n_tokens", "n_known",
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("base") + F.log10(F.lit(vocabulary.documents + 1.0))

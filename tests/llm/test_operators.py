@@ -214,6 +214,17 @@ def test_language_model_beats_its_base_and_base_is_exact(docs, texts):
         assert math.isclose(r.base_score, base, rel_tol=1e-6) and r.score < 0
 
 
+def test_rows_that_share_an_id_are_scored_one_by_one(spark):
+    rows = [(None, "a b"), (None, "c"), (None, None), (5, "a b c"), (5, "a b c"), (5, "a")]
+    words = [[*(t or "").split(), None] for _, t in rows]
+    learnt = [ws for (i, _), ws in zip(rows, words) if i is None or zlib.crc32(str(i).encode()) % 7 != 2]
+    seen = collections.Counter(w for ws in learnt for w in ws)
+    base = lambda ws: sum(math.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in ws)
+    want = [(i or 0, len(ws), sum(seen[w] > 0 for w in ws), round(base(ws), 6)) for (i, _), ws in zip(rows, words)]
+    got = recurrent.score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(2)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == sorted(want)
+
+
 def test_training_rounds_cover_every_document(spark):
     ids = spark.range(1000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"))
     rounds = ids.select(recurrent.training_round(F.col("doc_id")).alias("turn")).collect()
