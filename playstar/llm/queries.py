@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.llm import (
-    bagminhash, bitslice, bwt, bytepair, mixing, quality, recompression, recurrent, toxicity, unigram,
+    bagminhash, bitslice, bwt, bytepair, mixing, prefixjoin, quality, recompression, recurrent, toxicity, unigram,
 )
 from playstar.llm.text import read_table
 
@@ -76,3 +76,8 @@ def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned = bwt.remove_repeated_bytes(read_table(spark, source_dir, "documents"), width=100)
     return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_set_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the class of documents whose shingle sets are nearly its own."""
+    return prefixjoin.near_set_classes(read_table(spark, source_dir, "documents"))

@@ -17,6 +17,9 @@ IS_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Odd 64-bit multipliers of the polynomial and finishing hashes.
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
+# Longest sequence whose powers are kept, and bytes of a text that are hashed at once.
+MOST_KEPT = 1 << 20
+HASHED_BYTES = 1 << 18
 
 
 def words_of(text: Column) -> Column:
@@ -71,28 +74,31 @@ class Rolling:
     """Polynomial hashes of any span of a sequence of 64-bit values.
 
     Equal spans have equal hashes wherever they lie; the powers are kept
-    between sequences.
+    between sequences, but for those of a very long one.
     """
 
-    power = inverse = np.ones(1, np.uint64)
+    kept = (np.ones(1, np.uint64),) * 2
 
     def __init__(self, values: np.ndarray):
         size = len(values) + 1
-        if len(Rolling.power) < size:
-            for name, base in (("power", BASE), ("inverse", pow(BASE, -1, 2 ** 64))):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(Rolling, name, np.cumprod(steps))
+        powers = Rolling.kept
+        if len(powers[0]) < size:
+            steps = np.full((2, size), [[BASE], [pow(BASE, -1, 2 ** 64)]], np.uint64)
+            steps[:, 0] = 1
+            powers = tuple(np.cumprod(steps, axis=1))
+            if size <= MOST_KEPT:
+                Rolling.kept = powers
+        power, self.inverse = powers
         self.sums = np.zeros(size, np.uint64)
-        np.cumsum(values * Rolling.power[:len(values)], out=self.sums[1:])
+        np.cumsum(values * power[:len(values)], out=self.sums[1:])
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[end] - self.sums[start]) * Rolling.inverse[start])
+        return mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
 
     def grams(self, n: int) -> np.ndarray:
         """Hashes of all spans of ``n`` values, by start."""
         count = len(self.sums) - n
-        return mixed((self.sums[n:] - self.sums[:count]) * Rolling.inverse[:count])
+        return mixed((self.sums[n:] - self.sums[:count]) * self.inverse[:count])
 
 
 # One random 64-bit value for each byte.
@@ -100,9 +106,20 @@ BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end of every word in a buffer of UTF-8 bytes."""
+    """Hash, start and end of every word in a buffer of UTF-8 bytes.
+
+    A long buffer is hashed in parts that end between words, as eight times its size is needed.
+    """
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(IS_GAP[data], out=inside[1:-1])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    return Rolling(BYTE_VALUES[data]).spans(start, end), start, end
+    hashes = np.empty(len(start), np.uint64)
+    first = 0
+    while first < len(start):
+        last = max(first + 1, int(np.searchsorted(end, start[first] + HASHED_BYTES, "right")))
+        low = start[first]
+        part = Rolling(BYTE_VALUES[data[low:end[last - 1]]])
+        hashes[first:last] = part.spans(start[first:last] - low, end[first:last] - low)
+        first = last
+    return hashes, start, end
