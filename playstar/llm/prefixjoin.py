@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar.llm.bagminhash import shingle_bags
+from playstar.llm.text import broadcast_small
 from playstar.operators.graph import connected_components
 from playstar.session import ensure_checkpoint_dir
 
@@ -68,6 +69,9 @@ def may_link(least: int) -> Column:
 
 def linked(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes whose sets are near, checked in full."""
+    pairs = pairs.checkpoint()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(broadcast_small(asked), "node", "left_semi")
     side = lambda n: sets.select(F.col("node").alias(n), F.col("items").alias(f"items_{n}"))
     both = F.size(F.array_intersect("items_a", "items_b"))
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(
@@ -115,9 +119,9 @@ def near_set_classes(docs: DataFrame, shingle: int = 3, least: int = 90) -> Data
         F.count("*").alias("own"))
     hopeful = nodes.withColumn("named", named).join(own, "named", "left").filter(
         F.coalesce("own", F.lit(0)) <= spare(F.col("size"), least)).select("content", "node", "first").checkpoint()
-    texts = docs.join(hopeful.select(F.col("first").alias("wanted")).distinct(),
+    texts = docs.join(broadcast_small(hopeful.select(F.col("first").alias("wanted")).distinct()),
                       F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = shingle_sets(texts, shingle, probe=False).join(hopeful, "content").dropDuplicates(["content"]).select(
+    sets = shingle_sets(texts, shingle, probe=False).join(broadcast_small(hopeful), "content").dropDuplicates(["content"]).select(
         "node", "size", "items").checkpoint()
 
     groups = prefix_groups(sets, least).checkpoint()
