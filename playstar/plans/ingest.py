@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators.cleaning import drop_null_keys
-from playstar.plans.load import INITIAL, _warehouse
+from playstar.plans.load import INITIAL, _warehouse, new_batch
 from playstar.plans.staging import LOG_KEYS, SONG_KEYS
-from playstar.schemas import STAGING_LOGS, STAGING_SONGS
+from playstar.schemas import BAD_LINES, STAGING_LOGS, STAGING_SONGS
 from playstar.sources.inputs import read_input
 from playstar.sources.json_ingest import TOO_LONG, fail_on_bad_lines, parse_lines
 
@@ -55,13 +55,20 @@ def _stage(spark: SparkSession, source_dir: str, prefix: str, spec, keys, label:
 
 
 def stage_event_logs(spark: SparkSession, source_dir: str, prefix: str = LOG_PREFIX,
-                     warehouse: str | None = None) -> DataFrame:
+                     warehouse: str | None = None, strict: bool = False) -> DataFrame:
     """Load the raw daily log files into the typed staging log.
 
-    A malformed line or a value that does not convert fails the whole load,
-    and nothing is written.
+    A malformed line, or one with a value that does not convert, goes to the
+    quarantine table with its path, number and reason, and all others load.  With
+    ``strict`` one such line fails the whole load, and nothing is written.
     """
-    return _stage(spark, source_dir, prefix, STAGING_LOGS, LOG_KEYS, "stage_event_logs", warehouse)
+    if strict:
+        return _stage(spark, source_dir, prefix, STAGING_LOGS, LOG_KEYS, "stage_event_logs", warehouse)
+    parsed = parsed_log_lines(spark, source_dir, prefix)
+    wh = _warehouse(spark, "stage_event_logs", warehouse)
+    wh.write(BAD_LINES.name, parsed.where("_reason IS NOT NULL").withColumn("reason", F.col("_reason")), new_batch())
+    wh.write(STAGING_LOGS.name, drop_null_keys(parsed.where("_reason IS NULL"), LOG_KEYS), new_batch())
+    return wh.read(STAGING_LOGS.name)
 
 
 def stage_song_catalog(spark: SparkSession, source_dir: str, prefix: str = SONG_PREFIX,

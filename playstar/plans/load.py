@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.timecols import from_epoch_ms
-from playstar.operators.checks import guard_rules, run_guarded
+from playstar.operators.checks import (
+    ConstraintViolation, assert_no_violations, check_constraints, guard_rules, run_guarded,
+)
 from playstar.plans import star
 from playstar.plans.staging import clean_logs, clean_page, clean_songs, validate_user_ids
 from playstar.schemas import (
-    ALL_TABLES, ARTISTS, LISTENER_STATE, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS,
-    STAGING_SONGS, TIME, USERS,
+    ALL_TABLES, ARTISTS, ERASED_LISTENERS, LISTENER_STATE, PLAY_PAGE, SONGPLAYS, SONGS, STAGING_LOGS,
+    STAGING_SONGS, TIME, UNMATCHED_PLAYS, USERS,
 )
 from playstar.session import new_run_dir
 from playstar.sources.inputs import read_input
@@ -36,6 +38,8 @@ from playstar.sources.warehouse import Warehouse
 # one to resume it.  The loads add only what is not stored yet.
 INITIAL = "initial"
 FULL = "full"
+# Staged bytes per partition while plays are numbered.
+NUMBERED_BYTES = 16 << 20
 
 
 def new_batch() -> str:
@@ -85,13 +89,15 @@ class StarLoader:
 
     ``sorted_writes`` stores every star table range-partitioned and sorted by
     its sort key.  ``stop_after`` is a ``(label, table)`` pair; the loader
-    raises :class:`LoadInterrupted` right after that write.
+    raises :class:`LoadInterrupted` right after that write.  ``keep_unmatched``
+    also stores what plays without a song were looked up by, for a later search.
     """
 
     def __init__(self, wh: Warehouse, sorted_writes: bool = False,
-                 stop_after: tuple[str, str] | None = None):
+                 stop_after: tuple[str, str] | None = None, keep_unmatched: bool = False):
         self.wh = wh
         self.sorted_writes = sorted_writes
+        self.keep_unmatched = keep_unmatched
         self.stop_after = stop_after
         # Event-time range of each batch's plays, kept for the time load.
         self._bounds: dict[str, tuple] = {}
@@ -116,6 +122,13 @@ class StarLoader:
     def _done(self, name: str, label: str) -> bool:
         return self.wh.has_write(name, label)
 
+    def _known(self, rows: DataFrame, user_id: str = "user_id") -> DataFrame:
+        """``rows`` without those of erased listeners."""
+        if not self.wh.exists(ERASED_LISTENERS.name):
+            return rows
+        erased = self.wh.read(ERASED_LISTENERS.name).select(F.col("user_id").alias("_erased")).distinct()
+        return rows.join(erased, F.col(user_id) == F.col("_erased"), "left_anti")
+
     def write_once(self, name: str, df: DataFrame, label: str) -> None:
         """Write one segment unless this batch has written it already."""
         if not self._done(name, label):
@@ -133,18 +146,23 @@ class StarLoader:
     def stage(self, raw_logs: DataFrame | None, raw_songs: DataFrame | None, label: str) -> None:
         """Write the staging tables holding this batch only."""
         if raw_logs is not None and not self._done(STAGING_LOGS.name, label):
-            self._write(STAGING_LOGS.name, clean_logs(raw_logs), label)
+            self._write(STAGING_LOGS.name, self._known(clean_logs(raw_logs), "userId"), label)
         if raw_songs is not None and not self._done(STAGING_SONGS.name, label):
             self._write(STAGING_SONGS.name, clean_songs(raw_songs), label)
 
     def init_state(self, state: DataFrame) -> None:
         """Users and state before the first load, from earlier loads' rows."""
         if not self._done(LISTENER_STATE.name, INITIAL):
-            self._write(LISTENER_STATE.name, star.compact_state(state), INITIAL)
+            self._write(LISTENER_STATE.name, star.compact_state(self._known(state)), INITIAL)
         if not self._done(USERS.name, INITIAL):
             users = star.compact_state(self.wh.read(LISTENER_STATE.name)).select(*star.USER_COLUMNS)
             self._write(USERS.name, users, INITIAL)
 
+    def check_listeners(self, logs: DataFrame, state: DataFrame, page: str | None = PLAY_PAGE) -> None:
+        """Stop before any write if a user row is too long, also one that newer rows would hide."""
+        rows = star.user_rows(logs, page).select(*USERS.max_lengths).unionByName(state.select(*USERS.max_lengths))
+        assert_no_violations(check_constraints(rows, [], USERS.max_lengths), "users load")
+
     def load_songs(self, catalog: DataFrame, label: str) -> None:
         if not self._done(SONGS.name, label):
             self._write(SONGS.name, star.insert_new_songs(self.wh.read_or_empty(SONGS.name), catalog),
@@ -160,7 +178,7 @@ class StarLoader:
             return
         before = self.wh.read(USERS.name, upto_label=label)
         state = self.wh.read(LISTENER_STATE.name, upto_label=label)
-        users, new_state = star.merge_users(before, state, star.user_rows(logs, page))
+        users, new_state = star.merge_users(before, state, self._known(star.user_rows(logs, page)))
         if not self._done(USERS.name, label):
             self._write(USERS.name, users, label, checked=True)
         if not self._done(LISTENER_STATE.name, label):
@@ -171,18 +189,27 @@ class StarLoader:
         if self._done(SONGPLAYS.name, label):
             return
         stored = self.wh.read_or_empty(SONGPLAYS.name)
-        stored_rows = self.wh.count(SONGPLAYS.name)
-        rows = star.fact_rows(logs, self.wh.read(SONGS.name), self.wh.read(ARTISTS.name), page,
-                              arrival)
+        stored_rows = self.wh.ever_stored(SONGPLAYS.name)
+        logs = self._known(logs, "userId")
+        rows = star.fact_rows(logs, self.wh.read_or_empty(SONGS.name), self.wh.read_or_empty(ARTISTS.name), page,
+                              arrival, also=star.SOUGHT if self.keep_unmatched else ())
         if stored_rows:
             # Only stored plays inside the batch's event-time range can share
             # a key with it; the range comes from a scan of the batch's event
             # times and reaches the fact's Parquet scan as a filter, so a
             # daily batch does not read the whole fact.
-            times = star.play_events(logs, page).select(from_epoch_ms("ts").alias("start_time"))
-            self._bounds[label] = time_bounds(times, "start_time")
+            if label not in self._bounds:
+                times = star.play_events(logs, page).select(from_epoch_ms("ts").alias("start_time"))
+                self._bounds[label] = time_bounds(times, "start_time")
             rows = star.new_fact_rows(rows, in_bounds(stored, "start_time", self._bounds[label]))
-        numbered, total = star.numbered_fact_rows(rows, start=stored_rows + 1)
+        staged = [s for s in self.wh.live_segments(STAGING_LOGS.name) if label in s.labels]
+        parts = 1 + sum(map(self.wh.stored_bytes, staged)) // NUMBERED_BYTES if staged else None
+        numbered, total = star.numbered_fact_rows(rows, start=stored_rows + 1, num_partitions=parts)
+        if self.keep_unmatched:
+            sought = numbered.where("song_id IS NULL")
+            for name in star.SOUGHT:
+                sought = sought.where(F.col(name).isNotNull())
+            self.write_once(UNMATCHED_PLAYS.name, sought, label)
         self._write(SONGPLAYS.name, numbered, label, checked=True, rows=total)
 
     def load_time(self, label: str) -> None:
@@ -190,17 +217,19 @@ class StarLoader:
         a run that stopped between the fact and time writes is repaired."""
         if self._done(TIME.name, label):
             return
-        # The fact rows this batch stored; without them (a fact written by
-        # other means), the whole stored fact.
-        fact = (self.wh.read_write(SONGPLAYS.name, label) if self._done(SONGPLAYS.name, label)
-                else self.wh.read(SONGPLAYS.name))
+        # Batches that stored plays without their times, this one among them.
+        batches = {batch: None for s in self.wh.live_segments(SONGPLAYS.name) for batch in s.labels}
+        late = [batch for batch in batches if batch != label and not self._done(TIME.name, batch)]
+        fact = self.wh.read(SONGPLAYS.name) if late else self.wh.read_write(SONGPLAYS.name, label)
         stored = self.wh.read_or_empty(TIME.name)
         if self.wh.exists(TIME.name) and self.wh.live_segments(TIME.name):
             # The batch's plays lie within the range found for its fact load
             # (when this run computed it); otherwise measure the stored rows.
-            bounds = self._bounds.get(label) or time_bounds(fact, "start_time")
-            stored = in_bounds(stored, "start_time", bounds)
+            bounds = None if late else self._bounds.get(label)
+            stored = in_bounds(stored, "start_time", bounds or time_bounds(fact, "start_time"))
         self._write(TIME.name, star.insert_new_times(stored, fact), label)
+        for batch in late:  # their times are stored now, so the next load needn't look again
+            self._write(TIME.name, stored.limit(0), batch, rows=0)
 
     def load_batch(self, raw_logs: DataFrame, label: str, page: str | None = PLAY_PAGE) -> None:
         """Stage one log batch, then users, the fact and time.
@@ -210,7 +239,9 @@ class StarLoader:
         and their Spark jobs share the cluster.
         """
         self.stage(raw_logs, None, label)
-        logs = self.wh.read(STAGING_LOGS.name)
+        # The newest staged rows may be another batch's if this one was stopped before.
+        logs = self.wh.read_write(STAGING_LOGS.name, label)
+        self.measure(logs, label, page)
 
         def fact_then_time() -> None:
             self.load_songplays(logs, label, page)
@@ -218,6 +249,15 @@ class StarLoader:
 
         run_concurrently([lambda: self.load_users(logs, label, page), fact_then_time])
 
+    def measure(self, logs: DataFrame, label: str, page: str | None) -> None:
+        """Find the batch's event-time range and stop if a user row is too long, in one pass."""
+        plays = star.play_events(logs, page)
+        too_long = [F.count_if(F.char_length(name) > limit) for name, limit in USERS.max_lengths.items()]
+        low, high, *wrong = plays.agg(F.min(from_epoch_ms("ts")), F.max(from_epoch_ms("ts")), *too_long).first()
+        if any(wrong):
+            raise ConstraintViolation(f"users load rejected: too long: {dict(zip(USERS.max_lengths, wrong))}")
+        self._bounds[label] = low, high
+
     def row_counts(self, names: list[str]) -> DataFrame:
         """One row per table with its row count (one small job per table)."""
         rows = [(n, self.wh.count(n)) for n in names]
@@ -268,9 +308,10 @@ def build_users(spark: SparkSession, source_dir: str, warehouse: str | None = No
                 batch: str | None = None) -> DataFrame:
     """Load the users dimension from play events merged with the kept state."""
     loader = StarLoader(_warehouse(spark, "build_users", warehouse))
-    loader.init_state(read_input(spark, source_dir, "listener_state"))
-    raw = read_input(spark, source_dir, "log_events")
+    raw, state = read_input(spark, source_dir, "log_events"), read_input(spark, source_dir, "listener_state")
     validate_user_ids(raw)
+    loader.check_listeners(clean_page(raw, PLAY_PAGE), state)
+    loader.init_state(state)
     loader.load_users(clean_page(raw, PLAY_PAGE), batch or new_batch())
     return loader.wh.read(USERS.name)
 
@@ -294,9 +335,11 @@ def build_star_all_events(spark: SparkSession, source_dir: str, warehouse: str |
     its page.  Returns the fact; users and time are written alongside."""
     loader = StarLoader(_warehouse(spark, "build_star_all_events", warehouse))
     batch = batch or new_batch()
-    _dimensions(loader, spark, source_dir, batch)
-    loader.init_state(read_input(spark, source_dir, "listener_state"))
     logs = clean_logs(read_input(spark, source_dir, "log_events"))
+    state = read_input(spark, source_dir, "listener_state")
+    loader.check_listeners(logs, state, page=None)
+    _dimensions(loader, spark, source_dir, batch)
+    loader.init_state(state)
     loader.load_users(logs, batch, page=None)
     loader.load_songplays(logs, batch, page=None)
     loader.load_time(batch)
@@ -326,9 +369,11 @@ def run_full_load(spark: SparkSession, source_dir: str, warehouse: str | None =
 
 
 def full_load(loader: StarLoader, spark: SparkSession, source_dir: str) -> None:
+    raw, state = read_input(spark, source_dir, "log_events"), read_input(spark, source_dir, "listener_state")
+    loader.check_listeners(clean_page(raw, PLAY_PAGE), state)
     loader.reset()
-    loader.init_state(read_input(spark, source_dir, "listener_state"))
-    loader.stage(read_input(spark, source_dir, "log_events"),
+    loader.init_state(state)
+    loader.stage(raw,
                  read_input(spark, source_dir, "song_records"), INITIAL)
     logs = loader.wh.read(STAGING_LOGS.name)
     catalog = loader.wh.read(STAGING_SONGS.name)

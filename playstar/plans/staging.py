@@ -7,6 +7,8 @@ removed.  One narrow stage per input: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,9 @@ def clean_page(raw: DataFrame, page: str) -> DataFrame:
     return clean_logs(raw.where(F.col("page") == F.lit(page)))
 
 
-def clean_songs(raw: DataFrame) -> DataFrame:
-    """Blank strings to NULL; rows without song id or artist id removed."""
-    return drop_null_keys(blank_to_null(raw).select(*STAGING_SONGS.columns), SONG_KEYS)
+def clean_songs(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Blank strings to NULL; rows without song id or artist id removed.  ``also`` keeps more columns."""
+    return drop_null_keys(blank_to_null(raw).select(*STAGING_SONGS.columns, *also), SONG_KEYS)
 
 
 def clean_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ FACT_KEY = ("start_time", "user_id", "session_id")
 # Tie order among plays sharing the fact's unique key.
 FACT_PREFER = ("level", "song_id", "artist_id", "location", "user_agent", "song", "artist", "length")
 FACT_COLUMNS = SONGPLAYS.columns
+# What a play's song is looked up by.
+SOUGHT = ("song", "artist", "length")
 USER_COLUMNS = USERS.columns
 STATE_COLUMNS = USER_COLUMNS + ["start_time"]
 
@@ -114,7 +116,7 @@ def fact_candidates(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
 
 def fact_rows(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
               page: str | None = PLAY_PAGE, arrival: Sequence[str] = (),
-              keys: Sequence[str] = FACT_KEY) -> DataFrame:
+              keys: Sequence[str] = FACT_KEY, also: Sequence[str] = ()) -> DataFrame:
     """One row per (start_time, user_id, session_id), the smallest by the
     fact tie order; without songplay_id.  Keeps ``ts`` for numbering.
 
@@ -123,12 +125,13 @@ def fact_rows(clean_log: DataFrame, songs: DataFrame, artists: DataFrame,
     processed together give the same rows as one file at a time.  ``keys``
     may name another set of columns to deduplicate on (for example all play
     columns but the session, which merges sessions and can break the unique
-    key); the default is the fact's unique key.
+    key); the default is the fact's unique key.  ``also`` keeps more columns of
+    the play, such as those its song is looked up by.
     """
     cands = fact_candidates(clean_log, songs, artists, page, arrival)
     prefer = [c for c in (*arrival, *FACT_PREFER) if c not in keys]
     kept = dedupe(cands, list(keys), prefer)
-    return kept.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], "ts")
+    return kept.select(*[c for c in FACT_COLUMNS if c != "songplay_id"], "ts", *also)
 
 
 def number_fact(rows: DataFrame, start: int = 1, as_long: bool = False) -> DataFrame:
@@ -136,18 +139,20 @@ def number_fact(rows: DataFrame, start: int = 1, as_long: bool = False) -> DataF
     return numbered_fact_rows(rows, start, as_long)[0]
 
 
-def numbered_fact_rows(rows: DataFrame, start: int = 1, as_long: bool = False
-                       ) -> tuple[DataFrame, int]:
+def numbered_fact_rows(rows: DataFrame, start: int = 1, as_long: bool = False,
+                       num_partitions: int | None = None) -> tuple[DataFrame, int]:
     """Number rows n = start, start+1, ... by the unique key and build
     songplay_id from the digits of n followed by the digits of ts.
 
     ``as_long`` casts the id to BIGINT, which overflows (fails under ANSI
     mode) once n has more than about six digits with 13-digit event times.
+    Columns that the fact doesn't have are kept behind its own.
     """
-    numbered, total = numbered_rows(rows, list(FACT_KEY), start=start, name="_n")
+    numbered, total = numbered_rows(rows, list(FACT_KEY), start=start, name="_n", num_partitions=num_partitions)
     key = surrogate_key("_n", "ts")
     return numbered.select((key.cast("long") if as_long else key).alias("songplay_id"),
-                           *[c for c in FACT_COLUMNS if c != "songplay_id"]), total
+                           *[c for c in FACT_COLUMNS if c != "songplay_id"],
+                           *[c for c in rows.columns if c not in (*FACT_COLUMNS, "ts")]), total
 
 
 def new_fact_rows(rows: DataFrame, stored_fact: DataFrame | None) -> DataFrame:

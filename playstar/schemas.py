@@ -119,11 +119,27 @@ LISTENER_STATE = TableSpec(
     kind="snapshot",
 )
 
+# Keys of stored plays without a song, with what they are looked up by, so that songs
+# which the catalogue delivers later still reach them.
+UNMATCHED_PLAYS = TableSpec(
+    "unmatched_plays",
+    _schema("start_time TIMESTAMP_NTZ, user_id INT, session_id INT, song STRING, artist STRING, length DOUBLE"),
+    keys=("start_time", "user_id", "session_id"),
+)
+# Listeners whose data was erased; loads leave their rows out.
+ERASED_LISTENERS = TableSpec("erased_listeners", _schema("user_id INT"), keys=("user_id",))
+DAILY_SONG_TOTALS = TableSpec(
+    "daily_song_totals",
+    _schema("play_date DATE, song_id STRING, title STRING, artist_name STRING, plays BIGINT, "
+            "listeners BIGINT, paid_plays BIGINT"),
+    keys=("play_date", "song_id"),
+)
+
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 STAR = (USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 # Every table of the load, dimensions created before the fact.
 ALL_TABLES = (STAGING_LOGS, STAGING_SONGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS, LISTENER_STATE)
-SPECS = {spec.name: spec for spec in (*ALL_TABLES, BAD_LINES)}
+SPECS = {spec.name: spec for spec in (*ALL_TABLES, BAD_LINES, UNMATCHED_PLAYS, ERASED_LISTENERS, DAILY_SONG_TOTALS)}
 
 # Input tables as stored in a source folder (one Parquet dataset each).
 RAW_LOG_SCHEMA = _schema(LOG_DDL.replace("userId INT", "userId STRING") + ", src_file STRING")

@@ -102,7 +102,7 @@ def test_daily_batches_follow_the_worked_example(spark, source):
     assert time["2018-11-04 00:00:00"] == (0, 4, 44, 11, 2018, 0)
     assert time["2018-12-31 23:59:59.999000"] == (23, 31, 1, 12, 2018, 1)
     # After the first batch only: four plays, user 2 still free, three times.
-    first = [seg for seg in wh.live_segments("users") if seg.label == load.file_batch(DAY1)]
+    first = [seg for seg in wh.live_segments("users") if load.file_batch(DAY1) in seg.labels]
     batch1_users = {r.user_id: r.level for r in spark.read.parquet(first[0].path).collect()}
     assert batch1_users == {1: "paid", 2: "free"}
     assert wh.read("songplays").where(F.col("songplay_id") < 50000000000000).count() == 4

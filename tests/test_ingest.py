@@ -26,9 +26,9 @@ def test_bad_lines_match_sql_where_they_exist(spark, data_dir):
     assert_same(ingest.find_bad_log_lines(spark, sf), sf, q.FIND_BAD_LOG_LINES_SQL)
 
 
-def test_staging_fails_on_a_bad_line(spark, data_dir):
+def test_strict_staging_fails_on_a_bad_line(spark, data_dir):
     with pytest.raises(Exception, match="rejected"):
-        ingest.stage_event_logs(spark, f"{data_dir}/sf0.1")
+        ingest.stage_event_logs(spark, f"{data_dir}/sf0.1", strict=True)
 
 
 def test_odd_lines_convert_by_exact_key(spark):
