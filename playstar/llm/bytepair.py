@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Distinct pieces a task remembers between documents.
-REMEMBERED = 400_000
+REMEMBERED, LONGEST = 200_000, 40
 
 
 def read_ranks(spark: SparkSession, path: str) -> list[bytes]:
@@ -119,7 +119,8 @@ class Encoder(dict):
             ids = str(number)
         else:
             ids = " ".join(map(str, merge_bytes(data, self.rank_of)))
-        self[piece] = ids
+        if len(piece) <= LONGEST:
+            self[piece] = ids
         return ids
 
     def encode(self, text: str) -> str:

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from playstar.llm.text import pieces, utf8, word_hashes
 from playstar.session import ensure_checkpoint_dir
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
+# Different words that a task counts before it hands them on.
+HELD_WORDS = 500_000
 LANES, WINDOW, HIDDEN = 512, 32, 32
 OWN_CLASSES, ENDINGS, OTHER_ENDINGS = 64, 55, 8
 END = OWN_CLASSES + ENDINGS + OTHER_ENDINGS     # class of the end of a text
@@ -59,25 +61,25 @@ def lower_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (hash), ``ending`` and ``n`` of every word in the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word, ending, n = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64))
+        def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+            word, ending, n = map(np.concatenate, zip(*parts))
+            word, first, which = np.unique(word, return_index=True, return_inverse=True)
+            return word, ending[first], np.bincount(which, n, len(word)).astype(np.int64)
 
-        def merged(*new: np.ndarray) -> tuple[np.ndarray, ...]:
-            all_words, first, which = np.unique(
-                np.concatenate([word, new[0]]), return_index=True, return_inverse=True)
-            return (all_words, np.concatenate([ending, new[1]])[first],
-                    np.bincount(which, np.concatenate([n, new[2]]), len(all_words)).astype(np.int64))
-
-        def batch_of() -> pa.RecordBatch:
+        def batch_of(word: np.ndarray, ending: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array(word.view(np.int64)), pa.array(ending), pa.array(n)], ["word", "ending", "n"])
 
+        parts = []
         for batch in batches:
             for _, _, hashes, last_two, _ in lower_words(batch.column("text")):
-                word, ending, n = merged(hashes, last_two, np.ones(len(hashes), np.int64))
-                if len(word) > 1_000_000:
-                    yield batch_of()
-                    word, ending, n = word[:0], ending[:0], n[:0]
-        yield batch_of()
+                parts.append(merged([(hashes, last_two, np.ones(len(hashes), np.int64))]))
+                if sum(len(part[0]) for part in parts) > 2 * HELD_WORDS:
+                    parts = [merged(parts)]
+                    if len(parts[0][0]) > HELD_WORDS:
+                        yield batch_of(*parts.pop())
+        if parts:
+            yield batch_of(*merged(parts))
 
     return docs.select("text").mapInArrow(run, "word long, ending long, n long").groupBy("word").agg(
         F.min("ending").alias("ending"), F.sum("n").alias("n"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from playstar.llm.text import IS_GAP, utf8
+from playstar.llm.text import IS_GAP, pieces, utf8
 
 # Letters of the character model; everything else is one more symbol, 0.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
@@ -37,7 +37,9 @@ CORE = re.compile(r"(?:(?<!\S)[@$!(|+](?=\w\w))?\w(?:.*\w)?", re.S)
 PLAIN = re.compile(r"(?!.*(.)\1\1)[^\W\d_]+", re.S)
 WORDS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
-REMEMBERED = 400_000
+# Tokens that a worker remembers, and the longest of them.
+REMEMBERED, LONGEST = 150_000, 40
+CHUNK_BYTES = 1_000_000
 TOP = 3
 LIMIT = 8.0
 
@@ -116,15 +118,16 @@ class Reader:
     def tokens(self, column: pa.Array) -> Iterator[set[str]]:
         """Distinct tokens of each text, those written with spaces between letters included."""
         data, at = utf8(column)
-        gap = IS_GAP[data]
-        # Only texts with two single characters in a row between spaces are searched.
-        hits = np.flatnonzero(gap[:-4] & gap[2:-2] & gap[4:]) if len(gap) > 4 else np.empty(0, int)
-        spaced = set(np.searchsorted(at, hits, "right") - 1)
-        for row, text in enumerate(column.to_pylist()):
-            tokens = set((text or "").split())
-            if row in spaced:
-                tokens.update(hidden_spacing(text))
-            yield tokens
+        for first, last in pieces(at, CHUNK_BYTES):
+            gap = IS_GAP[data[at[first]:at[last]]]
+            # Only texts with two single characters in a row between spaces are searched.
+            hits = np.flatnonzero(gap[:-4] & gap[2:-2] & gap[4:]) if len(gap) > 4 else np.empty(0, int)
+            spaced = set(np.searchsorted(at, hits + at[first], "right") - 1)
+            for row, text in enumerate(column.slice(first, last - first).to_pylist(), first):
+                tokens = set((text or "").split())
+                if row in spaced:
+                    tokens.update(hidden_spacing(text))
+                yield tokens
 
 
 class Evidence(dict):
@@ -147,7 +150,9 @@ class Evidence(dict):
         return math.log((toxic + 0.5) / (self.total[0] + 1) * (self.total[1] + 1) / (max(other, 0) + 0.5))
 
     def __missing__(self, token: str) -> float:
-        self[token] = w = min(LIMIT, max(map(self.weight, self.reader.features(token)), default=0.0))
+        w = min(LIMIT, max(map(self.weight, self.reader.features(token)), default=0.0))
+        if len(token) <= LONGEST:
+            self[token] = w
         return w
 
     def of(self, tokens: set[str]) -> float:
