@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.llm.text import BASE, MIX, Rolling, mixed, pieces, utf8, word_hashes
+from playstar.llm.text import BASE, MIX, Rolling, broadcast_small, mixed, pieces, utf8, word_hashes
 from playstar.operators.graph import connected_components
 from playstar.session import ensure_checkpoint_dir
 
@@ -186,10 +186,36 @@ def links_between(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame
     return cells.groupBy("band", "column", "line").applyInArrow(compare, "a long, b long").distinct()
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The input with ``_key``: the row's id, or a hash of id and text where rows share an id.
+
+    It follows from the row alone, so it is the same whenever it is computed.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("_n")).filter("_n > 1").select(
+        F.col("doc_id").alias("_id"), F.lit(True).alias("_shared"))
+    key = F.when(F.col("_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return docs.join(broadcast_small(shared), F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn(
+        "_key", key).drop("_id", "_shared")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
     """One row per input row: ``doc_id`` and ``class_id``, the smallest id among the
     documents linked to it directly or through others.
 
+    Rows that share an id, or have none, are documents of their own; the class of
+    rows without any id has none either.  See :func:`key_classes`.
+    """
+    rows = with_keys(docs.select("doc_id", "text")).select("doc_id", "_key")
+    classes = key_classes(with_keys(docs.select("doc_id", "text")), shingle, least)
+    named = rows.join(classes, "_key", "left").withColumn("_class", F.coalesce("_class", "_key")).checkpoint()
+    smallest = named.groupBy("_class").agg(F.min("doc_id").alias("class_id"))
+    return named.join(smallest, "_class").select("doc_id", "class_id")
+
+
+def key_classes(docs: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
+    """``_key`` and ``_class``, the smallest key it is linked to, of every row of
+    :func:`with_keys` that has words.
+
     Documents are linked if their bags of ``shingle``-word shingles have a
     weighted Jaccard similarity of ``least`` or more.  Texts without words (NULL,
     empty, blank) are linked to nothing.  Copies of a text share one signature and
@@ -198,7 +224,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8) -> Da
     the rest, so no link is lost and a group of like texts is not spread into pairs.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").alias("doc"), "text")
+    texts = docs.select(F.col("_key").alias("doc"), "text")
     table = band_table(texts, shingle).checkpoint()
     distinct = table.groupBy("content").agg(F.min("doc").alias("first"), F.first("bands").alias("bands"))
     members = distinct.select(F.col("first").alias("doc"), F.explode("bands").alias("band"))
@@ -220,7 +246,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, least: float = 0.8) -> Da
     links = links.union(links_between(large.join(classes, "doc"), bags, least))
     classes = connected_components(nodes, "doc", links, "a", "b")
     first_of = table.join(distinct.select("content", "first"), "content").select("doc", "first")
-    named = first_of.join(classes.withColumnRenamed("doc", "first"), "first", "left").select(
-        F.col("doc").alias("_doc"), F.coalesce("component", "first").alias("class_id")).distinct()
-    return docs.select("doc_id").join(named, F.col("doc_id") == F.col("_doc"), "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return first_of.join(classes.withColumnRenamed("doc", "first"), "first", "left").select(
+        F.col("doc").alias("_key"), F.coalesce("component", "first").alias("_class")).distinct()

@@ -46,7 +46,7 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
-    mixed = mixing.mix_sources(read_table(spark, source_dir, "documents"))
+    mixed = mixing.mix_sources(read_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                         F.col("_target").alias("target"), (F.col("_size") * F.col("_copies")).alias("taken"))
 
