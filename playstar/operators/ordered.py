@@ -75,3 +75,17 @@ def running_max(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
     carried = summary.select(*keys, "_bucket", F.max("_bmax").over(before).alias("_prev"))
     joined = out.join(carried, [*keys, "_bucket"], "left")
     return joined.select(*df.columns, F.greatest("_in", "_prev").alias(name))
+
+
+def running_total(rows: DataFrame, keys: Sequence[str], part: str, at: str, change: str) -> DataFrame:
+    """Add ``total``, the running sum of ``change`` by ``at`` within ``keys``.
+
+    ``part`` numbers stretches of ``at`` in the same order.  Each stretch is summed on its
+    own and gets the sum of those before it, so a hot key is spread over many tasks.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys, part).agg(F.sum(change).alias("_net")).select(
+        *keys, part, F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, part).orderBy(at)
+    return rows.withColumn("_here", F.sum(change).over(within)).join(carried, [*keys, part]).withColumn(
+        "total", F.col("_before") + F.col("_here")).drop("_before", "_here")

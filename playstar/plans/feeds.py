@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.timecols import from_epoch_ms
 from playstar.operators.cleaning import blank_to_null, drop_null_keys
+from playstar.operators.ordered import running_total, with_previous
 from playstar.plans.ingest import LOG_PREFIX, SONG_PREFIX
 from playstar.plans.staging import SONG_KEYS, clean_page
 from playstar.schemas import PLAY_PAGE, STAGING_LOGS, STAGING_SONGS
@@ -15,6 +16,7 @@ from playstar.sources.json_ingest import parse_objects
 
 DAY_MS = 24 * 3600 * 1000
 SLICE_MS = 60 * 1000
+BLOCK_ITEMS = 1000
 
 
 def artist_catalog_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,34 +61,76 @@ def json_key_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         "loads", F.coalesce(F.col("column_name") == F.col("key_name"), F.lit(False)))
 
 
-def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per day, the most songs playing at one moment, and the first such moment.
-
-    Starts and ends are summed per minute first; a running total over the
-    minutes then lets every minute be searched on its own, so a busy day is
-    spread over many tasks.
-    """
+def play_stretches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each play runs, in epoch milliseconds, cut at midnight so that days can be searched apart."""
     logs = clean_page(read_input(spark, source_dir, "log_events").select(
         "ts", "userId", "sessionId", "length", "page"), PLAY_PAGE)
     plays = logs.groupBy("ts", "userId", "sessionId").agg(F.max("length").alias("length")).where("length > 0")
     midnight = lambda ms: ms - F.pmod(ms, F.lit(DAY_MS))
     until = F.col("ts") + F.ceil("length") * 1000
-    days = plays.select("ts", until.alias("until")).select(
-        "ts", "until", F.explode(F.sequence(midnight(F.col("ts")), midnight(F.col("until") - 1),
-                                            F.lit(DAY_MS).cast("long"))).alias("day"))
-    # A play that goes on past midnight starts again there; its end belongs to its last day.
-    changes = days.select("day", F.explode(F.array(
-        F.struct(F.greatest("ts", "day").alias("at"), F.lit(1).alias("change")),
-        F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("day", "c.*").where(
-        F.col("at") < F.col("day") + DAY_MS)
-    moments = changes.groupBy("day", F.floor((F.col("at") - F.col("day")) / SLICE_MS).alias("minute"), "at").agg(
-        F.sum("change").alias("change"))
-    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    carried = moments.groupBy("day", "minute").agg(F.sum("change").alias("net")).select(
-        "day", "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("day", "minute").orderBy("at")
-    playing = moments.withColumn("here", F.sum("change").over(within)).join(carried, ["day", "minute"])
+    days = plays.withColumn("until", until).withColumn(
+        "day", F.explode(F.sequence(midnight(F.col("ts")), midnight(F.col("until") - 1), F.lit(DAY_MS).cast("long"))))
+    return days.select("userId", "sessionId", "day", F.greatest("ts", "day").alias("start"),
+                       F.least(F.col("until"), F.col("day") + DAY_MS).alias("end"))
+
+
+def _changes(stretches: DataFrame, *keys: str) -> DataFrame:
+    """By how much the number of running stretches changes at each moment."""
+    return stretches.select(*keys, F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("c")).select(*keys, "c.*").groupBy(
+        *keys, "at").agg(F.sum("change").alias("change"))
+
+
+def peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the most songs playing at one moment, and the first such moment.
+
+    The running total is kept per minute, so a busy day is spread over many tasks.
+    """
+    moments = _changes(play_stretches(spark, source_dir), "day").withColumn(
+        "minute", F.floor((F.col("at") - F.col("day")) / SLICE_MS))
+    playing = running_total(moments, ["day"], "minute", "at", "change")
     best = playing.groupBy("day").agg(F.max(F.struct(
-        (F.col("before") + F.col("here")).alias("peak"), (-F.col("at")).alias("back"))).alias("top"))
+        F.col("total").alias("peak"), (-F.col("at")).alias("back"))).alias("top"))
     return best.select(F.to_date(from_epoch_ms("day")).alias("play_date"), F.col("top.peak").alias("peak"),
                        from_epoch_ms(-F.col("top.back")).alias("peak_at"))
+
+
+def shared_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listeners with several sessions playing at once, which hints at a shared login.
+
+    Overlapping plays of one session are merged first, so that they count once.
+    """
+    session = ["userId", "sessionId", "day"]
+    in_order = Window.partitionBy(*session).orderBy("start", "end")
+    until_now = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = play_stretches(spark, source_dir).withColumn(
+        "fresh", F.when(F.col("start") <= until_now, 0).otherwise(1))
+    merged = fresh.withColumn("part", F.sum("fresh").over(in_order)).groupBy(*session, "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    by_time = Window.partitionBy("userId", "day").orderBy("at")
+    playing = _changes(merged, "userId", "day").select(
+        "userId", "at", F.sum("change").over(by_time).alias("sessions"), F.lead("at").over(by_time).alias("next"))
+    found = playing.where("sessions >= 2").groupBy("userId").agg(
+        F.max(F.struct("sessions", (-F.col("at")).alias("back"))).alias("top"),
+        F.sum(F.col("next") - F.col("at")).alias("overlap_ms"))
+    return found.select(F.col("userId").alias("user_id"), F.col("top.sessions").alias("max_sessions"),
+                        from_epoch_ms(-F.col("top.back")).alias("max_at"), "overlap_ms")
+
+
+def find_lost_log_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps in the numbers that each session gives its events: events that the feed lost.
+
+    Neighbours are looked for within blocks of numbers, so a very long session is spread
+    over many tasks.
+    """
+    items = read_input(spark, source_dir, "log_events").select(
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").try_cast("bigint").alias("item"), "ts").where(
+        "session_id IS NOT NULL AND item >= 0").groupBy("session_id", "item").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    paired = with_previous(items, ["session_id"], "item", F.floor(F.col("item") / BLOCK_ITEMS), ["item", "last_ts"])
+    first_lost = F.coalesce(F.col("prev_item") + 1, F.lit(0)).cast("long")
+    return paired.withColumn("first_item", first_lost).where("item > first_item").select(
+        "session_id", "first_item", (F.col("item") - 1).alias("last_item"),
+        (F.col("item") - F.col("first_item")).alias("n_lost"),
+        from_epoch_ms("prev_last_ts").alias("lost_after"), from_epoch_ms("first_ts").alias("lost_before"))
