@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstar.llm.text import BASE, MIX, Rolling, broadcast_small, mixed, pieces, utf8, word_hashes
+from playstar.llm.text import BASE, MIX, Rolling, broadcast_small, mixed, pieces, tidy, utf8, word_hashes
 from playstar.operators.graph import connected_components
 from playstar.session import ensure_checkpoint_dir
 
@@ -83,6 +83,7 @@ def signatures(rows: int, row: np.ndarray, name: np.ndarray, weight: np.ndarray)
 
 def band_table(docs: DataFrame, size: int) -> DataFrame:
     """``doc``, ``content`` (a hash of the text) and ``bands`` of every document with words."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc")
@@ -104,6 +105,7 @@ def band_table(docs: DataFrame, size: int) -> DataFrame:
 
 def bag_table(docs: DataFrame, size: int) -> DataFrame:
     """``doc`` and its bag as a set: the i-th copy of a shingle is an item of its own."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, row, name, weight in shingle_bags(batch.column("text"), size):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playstar.llm import repeats
-from playstar.llm.text import BYTE_VALUES, Rolling, pieces, utf8
+from playstar.llm.text import BYTE_VALUES, Rolling, pieces, tidy, utf8
 
 CHUNK_BYTES = 1_000_000
 SHARD_BYTES = 32_768
@@ -110,6 +110,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
     """Runs of windows of ``width`` bytes; the anchor is the half window with the least hash."""
     half = width // 2
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places = batch.column("doc").to_numpy(), batch.column("begin").to_numpy()
@@ -146,6 +147,7 @@ def compared_pieces(texts: DataFrame, found: DataFrame, width: int) -> DataFrame
     """
     half, quarter = width // 2, width // 4
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = utf8(batch.column("text"))
@@ -173,6 +175,7 @@ def compared_pieces(texts: DataFrame, found: DataFrame, width: int) -> DataFrame
 
 def compared_windows(pieces: DataFrame, width: int) -> DataFrame:
     """Windows of the compared pieces that occur earlier, by merged transforms."""
+    @tidy
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
             whole = pc.equal(pc.binary_length(rows.column("piece")), 0)
@@ -250,6 +253,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100, whole_characters: b
     if carried:
         schema = schema.add(texts.schema["carried"])
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = utf8(batch.column("text"))

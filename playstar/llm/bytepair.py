@@ -19,6 +19,8 @@ import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+from playstar.llm.text import tidy
+
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Distinct pieces a task remembers between documents.
@@ -144,6 +146,7 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], with_ids: bool = True
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokens))
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for batch in batches:

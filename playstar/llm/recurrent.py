@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstar.llm.text import pieces, utf8, word_hashes
+from playstar.llm.text import pieces, tidy, utf8, word_hashes
 from playstar.session import ensure_checkpoint_dir
 
 CHUNK_BYTES = 1_500_000
@@ -60,6 +60,7 @@ def lower_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (hash), ``ending`` and ``n`` of every word in the texts."""
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
             word, ending, n = map(np.concatenate, zip(*parts))
@@ -233,6 +234,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
     for turn in range(ROUNDS):
         start = context.broadcast(model)
 
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = Gru(words.value.frequency)
             own.load(start.value.flat())
@@ -281,6 +283,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     words, model = context.broadcast(vocabulary), context.broadcast(train(learnt, vocabulary))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, gru, row_number = words.value, model.value, 0
         for batch in batches:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.llm.text import MIX, Rolling, mixed
+from playstar.llm.text import MIX, Rolling, mixed, tidy
 
 RUNS = "key long, full long, doc long, lo long, shape long"
 # The shape holds a run's state, number of windows and distance to its anchor.
@@ -103,6 +103,7 @@ def judge_runs(runs: DataFrame, within: bool) -> DataFrame:
     """Keep the runs that repeat an earlier one, and those to compare by window."""
     names = runs.columns
 
+    @tidy
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [[np.zeros(0, np.int64)] * len(names)]   # first runs of the key that is still coming in
         waiting = 0

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from playstar.llm.text import IS_GAP, pieces, utf8
+from playstar.llm.text import IS_GAP, pieces, tidy, utf8
 
 # Letters of the character model; everything else is one more symbol, 0.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
@@ -53,6 +53,7 @@ def letter_codes(text: str) -> np.ndarray:
 
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log-probability of each letter after two others, from every document."""
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SIZE ** 3, np.int64)
         for batch in batches:
@@ -177,6 +178,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000,
     reader = context.broadcast(Reader(character_model(docs)))
 
     def count(known: frozenset | None):
+        @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen: Counter = Counter()
             features: dict[str, set[str]] = {}
@@ -208,6 +210,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000,
                if (n + 0.5) * (size[1] + 1) > 2 * (in_other.get(f, 0) + 0.5) * (size[0] + 1)}
     judges = context.broadcast([Evidence(reader.value, lexicon, *size, own) for own in (0, 1)])
 
+    @tidy
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [round(4 * judges.value[toxic].of(tokens)) for toxic, tokens in
@@ -245,6 +248,7 @@ def score_toxicity(docs: DataFrame, evidence: Evidence, offset: float, slope: fl
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
     others = [c for c in docs.columns if c != "toxicity"]
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judge = shared.value
         for batch in batches:
