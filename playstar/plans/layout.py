@@ -50,7 +50,8 @@ def files_per_filter(fact: DataFrame) -> DataFrame:
         F.struct(F.col("low").cast("long").alias("value"), F.lit(1).alias("change")),
         F.struct((F.col("high").cast("long") + 1).alias("value"), F.lit(-1).alias("change")))).alias("e")).select(
         "filter_column", "e.*", F.lit(0).alias("plays"))
-    values = rows.select("filter_column", F.col("value").cast("long"), F.lit(0).alias("change"), F.lit(1).alias("plays"))
+    values = rows.select(
+        "filter_column", F.col("value").cast("long"), F.lit(0).alias("change"), F.lit(1).alias("plays"))
     moments = edges.unionByName(values).groupBy("filter_column", "value").agg(
         F.sum("change").alias("change"), F.sum("plays").alias("n_plays")).withColumn(
         "slice", F.shiftright("value", SLICE_BITS))
