@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.timecols import from_epoch_ms
@@ -53,6 +53,12 @@ def file_batch(name: str) -> str:
     return f"file-{re.sub('[^A-Za-z0-9.]+', '_', name.rsplit('/', 1)[-1])}-{digest}"
 
 
+def file_batch_of(name: Column) -> Column:
+    """:func:`file_batch` for a column of file names."""
+    last = F.regexp_replace(F.substring_index(name, "/", -1), "[^A-Za-z0-9.]+", "_")
+    return F.concat(F.lit("file-"), last, F.lit("-"), F.left(F.sha2(name.cast("binary"), 256), F.lit(16)))
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by the ``stop_after`` hook to simulate a crash between writes."""
 
@@ -122,7 +128,7 @@ class StarLoader:
     def _done(self, name: str, label: str) -> bool:
         return self.wh.has_write(name, label)
 
-    def _known(self, rows: DataFrame, user_id: str = "user_id") -> DataFrame:
+    def known(self, rows: DataFrame, user_id: str = "user_id") -> DataFrame:
         """``rows`` without those of erased listeners."""
         if not self.wh.exists(ERASED_LISTENERS.name):
             return rows
@@ -146,14 +152,14 @@ class StarLoader:
     def stage(self, raw_logs: DataFrame | None, raw_songs: DataFrame | None, label: str) -> None:
         """Write the staging tables holding this batch only."""
         if raw_logs is not None and not self._done(STAGING_LOGS.name, label):
-            self._write(STAGING_LOGS.name, self._known(clean_logs(raw_logs), "userId"), label)
+            self._write(STAGING_LOGS.name, self.known(clean_logs(raw_logs), "userId"), label)
         if raw_songs is not None and not self._done(STAGING_SONGS.name, label):
             self._write(STAGING_SONGS.name, clean_songs(raw_songs), label)
 
     def init_state(self, state: DataFrame) -> None:
         """Users and state before the first load, from earlier loads' rows."""
         if not self._done(LISTENER_STATE.name, INITIAL):
-            self._write(LISTENER_STATE.name, star.compact_state(self._known(state)), INITIAL)
+            self._write(LISTENER_STATE.name, star.compact_state(self.known(state)), INITIAL)
         if not self._done(USERS.name, INITIAL):
             users = star.compact_state(self.wh.read(LISTENER_STATE.name)).select(*star.USER_COLUMNS)
             self._write(USERS.name, users, INITIAL)
@@ -178,7 +184,7 @@ class StarLoader:
             return
         before = self.wh.read(USERS.name, upto_label=label)
         state = self.wh.read(LISTENER_STATE.name, upto_label=label)
-        users, new_state = star.merge_users(before, state, self._known(star.user_rows(logs, page)))
+        users, new_state = star.merge_users(before, state, self.known(star.user_rows(logs, page)))
         if not self._done(USERS.name, label):
             self._write(USERS.name, users, label, checked=True)
         if not self._done(LISTENER_STATE.name, label):
@@ -190,7 +196,7 @@ class StarLoader:
             return
         stored = self.wh.read_or_empty(SONGPLAYS.name)
         stored_rows = self.wh.ever_stored(SONGPLAYS.name)
-        logs = self._known(logs, "userId")
+        logs = self.known(logs, "userId")
         rows = star.fact_rows(logs, self.wh.read_or_empty(SONGS.name), self.wh.read_or_empty(ARTISTS.name), page,
                               arrival, also=star.SOUGHT if self.keep_unmatched else ())
         if stored_rows:

@@ -134,12 +134,16 @@ DAILY_SONG_TOTALS = TableSpec(
             "listeners BIGINT, paid_plays BIGINT"),
     keys=("play_date", "song_id"),
 )
+# What each log file's newest delivery held: a digest of every distinct row and its copies.
+DELIVERED_ROWS = TableSpec(
+    "delivered_rows", _schema("batch STRING, row_digest STRING, copies BIGINT"), keys=("batch", "row_digest"))
 
 DIMENSIONS = (USERS, SONGS, ARTISTS, TIME)
 STAR = (USERS, SONGS, ARTISTS, TIME, SONGPLAYS)
 # Every table of the load, dimensions created before the fact.
 ALL_TABLES = (STAGING_LOGS, STAGING_SONGS, USERS, SONGS, ARTISTS, TIME, SONGPLAYS, LISTENER_STATE)
-SPECS = {spec.name: spec for spec in (*ALL_TABLES, BAD_LINES, UNMATCHED_PLAYS, ERASED_LISTENERS, DAILY_SONG_TOTALS)}
+SPECS = {spec.name: spec for spec in (
+    *ALL_TABLES, BAD_LINES, UNMATCHED_PLAYS, ERASED_LISTENERS, DAILY_SONG_TOTALS, DELIVERED_ROWS)}
 
 # Input tables as stored in a source folder (one Parquet dataset each).
 RAW_LOG_SCHEMA = _schema(LOG_DDL.replace("userId INT", "userId STRING") + ", src_file STRING")

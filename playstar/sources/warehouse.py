@@ -31,6 +31,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playstar.operators.cleaning import conform
 from playstar.schemas import SPECS, TableSpec
@@ -211,6 +212,11 @@ class Warehouse:
         live = self.live_segments(name)
         return live[-1:] if self.specs[name].kind == "snapshot" else live
 
+    def changes(self, name: str) -> int:
+        """How often stored rows of the table were changed."""
+        self.segments(name)
+        return self._versions[name].number
+
     def ever_stored(self, name: str) -> int:
         """Row count of an append table with the rows that were removed from it since."""
         return self.count(name) + self._basis(name).removed
@@ -274,6 +280,27 @@ class Warehouse:
         on.  ``removed`` is how many rows are gone for good.  ``check`` gets the old and the
         written rows of each change, and may raise before readers see anything.
         """
+        self._publish(name, self._with_changes(name, changes, check), removed)
+
+    def withdraw(self, name: str, label: str, changes: Iterable[tuple[Sequence[Segment], DataFrame]] = (),
+                 moved: DataFrame | None = None, removed: int = 0) -> None:
+        """Undo the write ``label``: segments of its own go, and it counts as not done.
+
+        ``changes`` are as for :meth:`replace`, for segments that stay in another form.
+        ``moved`` are rows that other writes account for from now on, each named in the
+        column ``_batch``.
+        """
+        kept = self._with_changes(name, changes)
+        known = set(self.live_segments(name))
+        held = [replace(s, labels=tuple(n for n in s.labels if n != label)) for s in kept
+                if s not in known or s.labels != (label,)]
+        if moved is not None:
+            held += self._written_parts(self._rewrite(name, moved, part="_batch"))
+        self._publish(name, held, removed, undone=label)
+
+    def _with_changes(self, name: str, changes: Iterable[tuple[Sequence[Segment], DataFrame]],
+                      check: Callable[[DataFrame, DataFrame], None] | None = None) -> list[Segment]:
+        """The table's live segments with some of them written anew."""
         held = self.live_segments(name)
         for old, rows in changes:
             path = self._rewrite(name, rows)
@@ -285,39 +312,47 @@ class Warehouse:
             at = held.index(old[0])
             held = [s for s in held if s not in old]
             held.insert(at, replace(new, rows=written.count()))
-        self._publish(name, held, removed)
+        return held
 
-    def replace_parts(self, name: str, rows: DataFrame, column: str, values: Iterable, label: str) -> None:
+    def replace_parts(self, name: str, rows: DataFrame, column: str, values: Iterable, label: str | None = None,
+                      undone: str | None = None) -> None:
         """Replace the rows of a table that is kept in parts, one for each value of ``column``.
 
         All of the table's rows with one of ``values`` make way for ``rows``; other parts
-        aren't read or written.  ``label`` counts as a completed write from then on.
+        aren't read or written.  ``label`` counts as a completed write from then on, and
+        ``undone`` no longer does.
         """
         new = {str(value) for value in values}
         path = self._rewrite(name, rows, part=column)
         held = [s for s in self.live_segments(name) if not new & set(s.labels)]
-        for folder in self._glob(f"{path}/_part=*" if new else f"{path}/none"):
-            held.append(Segment(0, (folder.rsplit("=", 1)[1],), f"{path}/{folder.rsplit('/', 1)[1]}", True, False))
-        self._publish(name, held, done=label)
+        self._publish(name, held + (self._written_parts(path) if new else []), done=label, undone=undone)
+
+    def _written_parts(self, path: str) -> list[Segment]:
+        """One segment for each part that a rewrite has stored."""
+        return [Segment(0, (folder.rsplit("=", 1)[1],), f"{path}/{folder.rsplit('/', 1)[1]}", True, False)
+                for folder in self._glob(f"{path}/_part=*")]
 
     def _rewrite(self, name: str, rows: DataFrame, part: str | None = None) -> str:
         path = f"{self.table_path(name)}/rewritten-{uuid.uuid4().hex}"
         _written.add(path)
-        out = conform(rows, self.specs[name].schema)
+        schema = self.specs[name].schema
         if part:
-            out.withColumn("_part", F.col(part).cast("string")).write.partitionBy("_part").parquet(path)
+            parts = T.StructType([*schema.fields, T.StructField("_part", T.StringType())])
+            conform(rows.withColumn("_part", F.col(part).cast("string")), parts).write.partitionBy(
+                "_part").parquet(path)
         else:
-            out.write.parquet(path)
+            conform(rows, schema).write.parquet(path)
         return path
 
-    def _publish(self, name: str, held: Sequence[Segment], removed: int = 0, done: str | None = None) -> None:
+    def _publish(self, name: str, held: Sequence[Segment], removed: int = 0, done: str | None = None,
+                 undone: str | None = None) -> None:
         """Make ``held`` the table's content by one new version file."""
         base = self.table_path(name)
         upto = max((s.seq for s in self.segments(name)), default=0)
         last, basis = self._versions[name], self._basis(name)
         text = json.dumps({
             "upto": max(upto, last.upto), "removed": basis.removed + removed,
-            "done": [*basis.done, *([done] if done else [])],
+            "done": [*(n for n in basis.done if n != undone), *([done] if done else [])],
             "segments": [{"folder": s.path[len(base) + 1:], "labels": s.labels, "rows": s.rows} for s in held]})
         # Readers look for whole version files only; a rename makes it one.
         draft, final = (self._Path(f"{base}/{head}{last.number + 1:08d}") for head in ("_draft-", VERSION))
