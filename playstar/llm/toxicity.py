@@ -163,13 +163,13 @@ class Evidence(dict):
         return sum(sorted(w for w in map(self.__getitem__, tokens) if w > 0)[-TOP:])
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000,
-          most_features: int = 50_000) -> tuple[Evidence, float, float]:
+def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000) -> tuple[Evidence, float, float]:
     """Lexicon and calibration from labelled documents (``doc_id``, ``toxic``).
 
     The classifier is fitted on at most ``most_labels`` labelled documents,
-    drawn by hash, and keeps at most ``most_features`` features; the character
-    model under it covers every document.
+    drawn by hash, which also bounds the lexicon: it keeps every feature of two or
+    more toxic texts among them that speaks for toxicity.  The character model under
+    it covers every document.
     """
     sample = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
@@ -202,8 +202,7 @@ def learn(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000,
         return labelled.filter(F.col("toxic") == toxic).select("text").mapInArrow(
             count(known), "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
-    in_toxic = {r.feature: r.n for r in totals(1, None).filter("n > 1 or feature = ''").orderBy(
-        F.col("feature") != "", F.desc("n"), "feature").limit(most_features + 1).collect()}
+    in_toxic = {r.feature: r.n for r in totals(1, None).filter("n > 1 or feature = ''").collect()}
     in_other = {r.feature: r.n for r in totals(0, frozenset(in_toxic)).collect()}
     size = in_toxic.pop("", 0), in_other.get("", 0)
     lexicon = {f: (n, in_other.get(f, 0)) for f, n in in_toxic.items()
