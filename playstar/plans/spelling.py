@@ -36,8 +36,9 @@ def match_misspelt(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> Da
     known = match_candidates(songs, artists).where("title IS NOT NULL AND name IS NOT NULL").groupBy(
         "title", "name").agg(F.min(F.struct("song_id", "artist_id")).alias("ids"), F.count("*").alias("n"))
     edits = {pair: F.levenshtein(*pair, threshold=1) for pair in (("song", "title"), ("artist", "name"))}
+    # Each text has dozens of keys, so a small catalogue is still too large to send everywhere.
     near = played.select("song", "artist", F.explode(_near_keys("song", "artist")).alias("key")).join(
-        known.select("*", F.explode(_near_keys("title", "name")).alias("key")), "key")
+        known.select("*", F.explode(_near_keys("title", "name")).alias("key")).hint("merge"), "key")
     for distance in edits.values():  # -1 stands for more than one edit
         near = near.where(distance >= 0)
     best = near.dropDuplicates(["song", "artist", "title", "name"]).groupBy("song", "artist").agg(

@@ -114,3 +114,13 @@ def test_misspelt_songs_match_brute_force(spark):
         spark.createDataFrame(artists, "artist_id string, name string")).collect()
     assert len(got) == len(want)
     assert {(r.song, r.artist): Row(*tuple(r)[2:]) for r in got} == want
+
+
+def test_keys_of_misspelt_titles_are_not_sent_to_every_node(spark):
+    plays = spark.createDataFrame([("Silnt Ocean", "Ana")], "song string, artist string")
+    songs = spark.createDataFrame([("S1", "Silent Ocean", "A1", 1.0)],
+                                  "song_id string, title string, artist_id string, duration double")
+    artists = spark.createDataFrame([("A1", "Ana")], "artist_id string, name string")
+    found = spelling.match_misspelt(plays, songs, artists)
+    assert "BroadcastHashJoin [key#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.first().song_id == "S1"
