@@ -3,10 +3,12 @@ properties the loads rely on: row order and partitioning never change a
 result."""
 
 import random
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from playstar.operators.graph import co_occurrence
 from playstar.operators.ordered import running_max, with_position, with_previous
 from playstar.operators.sequence import numbered_rows
 from playstar.plans.star import StarInputs
@@ -67,3 +69,12 @@ def test_fact_ignores_row_order_and_partitioning(spark, sf001):
     shuffled.raw_logs = shuffled.raw_logs.orderBy(F.rand(11)).repartition(13)
     shuffled.logs = shuffled.logs.repartition(5)
     assert rows_of_spark(shuffled.fact()) == want
+
+
+def test_pairs_are_counted_where_their_rarer_item_is(spark):
+    edges = spark.createDataFrame([(u, i) for u in range(6) for i in "abcd"[:2 + u % 3]], "u int, i string")
+    pairs = co_occurrence(edges, "u", "i", chunk=2, min_count=2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(item_a#\d+L?, item_b#", plan)
+    assert {tuple(r) for r in pairs.collect()} == {
+        ("a", "b", 6), ("a", "c", 4), ("b", "c", 4), ("a", "d", 2), ("b", "d", 2), ("c", "d", 2)}
