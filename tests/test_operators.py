@@ -9,6 +9,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from playstar.operators.graph import co_occurrence
+from playstar.operators.joins import lookup
 from playstar.operators.ordered import running_max, with_position, with_previous
 from playstar.operators.sequence import numbered_rows
 from playstar.plans.star import StarInputs
@@ -78,3 +79,19 @@ def test_pairs_are_counted_where_their_rarer_item_is(spark):
     assert not re.search(r"hashpartitioning\(item_a#\d+L?, item_b#", plan)
     assert {tuple(r) for r in pairs.collect()} == {
         ("a", "b", 6), ("a", "c", 4), ("b", "c", 4), ("a", "d", 2), ("b", "d", 2), ("c", "d", 2)}
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 100 == 0, "a").alias("k"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = lookup(rows, spark.createDataFrame([("a", 7)], "name string, v int"), {"k": "name"}, ["v"])
+        tasks = found.where("k IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert len(found.where("v = 7").collect()) == 10 and found.count() == 1000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(tasks) > 1
