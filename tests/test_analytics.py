@@ -2,12 +2,13 @@
 versions, their stated error bounds or held-out quality."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from playstar.operators.graph import co_occurrence, connected_components
+from playstar.operators.graph import co_occurrence, connected_components, most_similar
 from playstar.plans import models, similarity, sketches
 from playstar.plans.star import StarInputs
 
@@ -25,6 +26,26 @@ def _listeners(rows, item):
     return out
 
 
+def test_most_similar_items_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("playstar.operators.graph.ITEMS_PER_TASK", 3)  # more tasks than cores
+    rng = random.Random(3)
+    # Made-up edges: listener 0 has every item, copies and NULL included.
+    edges = [(u, f"i{rng.randrange(40):02}") for u in range(1, 30) for _ in range(12)]
+    edges += [(0, f"i{i:02}") for i in range(40)] + edges[:20] + [(None, "i01"), (3, None)]
+    held = {}
+    for user, item in edges:
+        if user is not None and item is not None:
+            held.setdefault(item, set()).add(user)
+    want = set()
+    for a in held:
+        fit = sorted((-len(held[a] & held[b]) / (len(held[a]) * len(held[b])) ** 0.5, b, len(held[a] & held[b]))
+                     for b in held if a != b and len(held[a] & held[b]) >= 2)[:5]
+        want |= {(a, b, common, round(-score, 12), place) for place, (score, b, common) in enumerate(fit, 1)}
+    found = most_similar(spark.createDataFrame(edges, "user long, item string"), "user", "item", 5, 2).collect()
+    assert {(*row[:3], round(row.similarity, 12), row["rank"]) for row in found} == want and len(found) == len(want)
+    assert most_similar(spark.createDataFrame([], "user long, item string"), "user", "item", 5, 2).count() == 0
+
+
 def test_co_occurrence_with_chunked_listeners_matches_brute_force(spark):
     # Made-up edges: listener 1 plays many items, so it is split into chunks.
     edges = [(1, f"i{j:02d}") for j in range(23)] + [(2, "i01"), (2, "i02"), (2, "i22"),
