@@ -129,18 +129,20 @@ def similar_pairs(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
 
 
 def linkable(members: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """Members of large buckets that can be similar to another at all.
+    """``doc`` and ``places``, the large buckets it is in, of members that can be similar
+    to another at all.
 
     Shingles that no other member has are never shared, so a text with more than
     ``1 - least`` of those has no link.  Edited copies of one text are mostly such.
     """
-    held = bags.join(members.select("doc").distinct(), "doc")
+    # A text may be in all its bands' buckets; it is joined once with all of them.
+    placed = members.groupBy("doc").agg(F.collect_list("band").alias("places"))
+    held = bags.join(placed, "doc")
     own = held.select("doc", F.explode("bag").alias("item")).groupBy("item").agg(
         F.min("doc").alias("doc"), F.count("*").alias("n")).filter("n = 1").groupBy("doc").agg(
         F.count("*").alias("own"))
-    hopeful = held.select("doc", F.size("bag").alias("size")).join(own, "doc", "left").filter(
-        F.col("size") - F.coalesce("own", F.lit(0)) >= least * F.col("size") - 1e-9)
-    return members.join(hopeful.select("doc"), "doc").select("band", "doc")
+    return held.select("doc", "places", F.size("bag").alias("size")).join(own, "doc", "left").filter(
+        F.col("size") - F.coalesce("own", F.lit(0)) >= least * F.col("size") - 1e-9).select("doc", "places")
 
 
 def links_between(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame:
@@ -153,8 +155,12 @@ def links_between(placed: DataFrame, bags: DataFrame, least: float) -> DataFrame
         F.max_by("component", F.struct("n", "component")).alias("main"),
         F.sum("n").alias("all"), F.max("n").alias("most")).filter("all > most")
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
-    held = placed.join(counts.select("band", "main", blocks("all").alias("columns"), F.ceil(
-        (F.col("all") - F.col("most")) / BLOCK).cast("int").alias("lines")), "band").join(bags, "doc")
+    mixed_up = placed.join(counts.select("band", "main", blocks("all").alias("columns"), F.ceil(
+        (F.col("all") - F.col("most")) / BLOCK).cast("int").alias("lines")), "band")
+    # Each text fetches its bag once for all its buckets.
+    held = mixed_up.groupBy("doc", "component").agg(F.collect_list(F.struct(
+        "band", "main", "columns", "lines")).alias("places")).join(bags, "doc").select(
+        "doc", "component", "bag", F.inline("places"))
     own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     kept = ["band", "doc", "component", "bag"]
@@ -239,13 +245,16 @@ def key_classes(docs: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFr
     pairs = small.select(F.posexplode("docs").alias("at", "a"), "docs").select(
         "a", F.explode(F.slice("docs", F.col("at") + 2, SMALL_BUCKET)).alias("b"))
     large = linkable(members.filter(F.col("size") > SMALL_BUCKET).select("band", "doc"), bags, least)
-    pivots = large.groupBy("band").agg(F.min("doc").alias("pivot"))
-    large = large.join(pivots, "band").checkpoint()
-    pairs = pairs.union(large.filter("doc > pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")))
+    large = large.checkpoint()
+    held = large.select(F.explode("places").alias("band"), "doc")
+    pivots = held.groupBy("band").agg(F.min("doc").alias("pivot"))
+    pairs = pairs.union(held.join(pivots, "band").filter("doc > pivot").select(
+        F.col("pivot").alias("a"), F.col("doc").alias("b")))
     links = similar_pairs(pairs.distinct(), bags, least).checkpoint()
     nodes = members.select("doc").distinct()
     classes = connected_components(nodes, "doc", links, "a", "b").checkpoint()
-    links = links.union(links_between(large.join(classes, "doc"), bags, least))
+    placed = large.join(classes, "doc").select(F.explode("places").alias("band"), "doc", "component").checkpoint()
+    links = links.union(links_between(placed, bags, least))
     classes = connected_components(nodes, "doc", links, "a", "b")
     first_of = table.join(distinct.select("content", "first"), "content").select("doc", "first")
     return first_of.join(classes.withColumnRenamed("doc", "first"), "first", "left").select(

@@ -149,6 +149,15 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert {r.doc_id: r.class_id for r in bagminhash.near_duplicates(docs).collect()} == {i: root(i) for i in bags}
 
 
+def test_a_member_of_many_large_buckets_is_joined_once(spark):
+    # Made-up shingles: documents 1 to 8 share most of theirs, document 9 shares none.
+    bags = spark.createDataFrame([(doc, [*range(20), -doc] if doc < 9 else [*range(100, 120)]) for doc in range(1, 10)],
+                                 "doc long, bag array<int>")
+    members = spark.createDataFrame([(band, doc) for doc in range(1, 10) for band in range(5)], "band long, doc long")
+    found = bagminhash.linkable(members, bags, 0.8).collect()
+    assert sorted((row.doc, sorted(row.places)) for row in found) == [(doc, [0, 1, 2, 3, 4]) for doc in range(1, 9)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     found, true = [], []
