@@ -57,7 +57,13 @@ def colocate(wh: Warehouse, places: int | None = None) -> dict[str, str]:
 
 
 def joined_star(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Every play with the attributes of all dimensions, joined within buckets."""
+    """Every play with the attributes of all dimensions, joined within buckets.
+
+    Buckets are of the place alone, while the joins have a second key.  Spark uses such
+    buckets only with the setting below, which it reads when the result is used, so it
+    stays set in the session.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
     plays = spark.table(tables[SONGPLAYS.name])
     for name, (key, attributes) in ATTRIBUTES.items():
         rows = spark.table(tables[name]).select("place", key, *[F.col(c).alias(new) for c, new in attributes.items()])
