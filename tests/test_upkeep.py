@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstar.operators.checks import ConstraintViolation
-from playstar.plans import arrivals, ingest, load, totals, upkeep
-from playstar.schemas import LISTENER_STATE, SONGPLAYS
+from playstar.plans import arrivals, ingest, load, star, totals, upkeep
+from playstar.schemas import LISTENER_STATE, SONGPLAYS, STAGING_SONGS
 from playstar.sources.warehouse import Warehouse
 from tests.test_fixtures import DAY1, DAY2, EVENTS, T, _log_row, _write_source
 
@@ -160,3 +160,29 @@ def test_totals_equal_a_fresh_count_after_every_batch(spark, source):
 
     load.daily_load(loader, spark, source, on_batch=compare)
     assert len(seen) == 3 and seen[0] < seen[-1]
+
+
+def test_batches_share_one_lookup_of_songs(spark, source, monkeypatch):
+    calls, prepare = [], star.match_candidates
+    monkeypatch.setattr(star, "match_candidates", lambda *tables: calls.append(tables) or prepare(*tables))
+    load.load_daily_batches(spark, source)
+    assert len(calls) == 1
+
+
+def test_lookup_of_songs_follows_what_is_loaded(spark):
+    loader = load.StarLoader(Warehouse(spark, _folder()))
+    wh = loader.wh
+
+    def add(song, title, artist, name):
+        row = (artist, None, None, None, name, 9.5, 1, song, title, 2000)
+        return spark.createDataFrame([row], STAGING_SONGS.schema)
+
+    first, last = add("S5", "Alpha", "A1", "Ann"), add("S1", "Alpha", "A2", "Ann")
+    assert loader.sought_songs().count() == 0
+    for step, found in ((lambda: loader.load_songs(first, "a"), None), (lambda: loader.load_artists(first, "a"), "S5"),
+                        (lambda: loader.load_artists(last, "b"), "S5"), (lambda: loader.load_songs(last, "b"), "S1"),
+                        (lambda: wh.withdraw("songs", "b"), "S5")):
+        step()
+        loaded = star.match_candidates(wh.read_or_empty("songs"), wh.read_or_empty("artists"))
+        assert _rows(loader.sought_songs()) == _rows(star.sought_songs(loaded))
+        assert [r.song_id for r in loader.sought_songs().collect()] == [found] * (found is not None)
