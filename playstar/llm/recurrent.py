@@ -5,8 +5,9 @@ the class of the word from all that came before; the word within its class
 follows from corpus counts.  The most frequent words are classes of their own,
 the others are classed by how they end.  Documents run side by side in lanes;
 the state is carried from window to window until a document ends, so no text is
-cut off.  Training is truncated backpropagation over the same windows: each task
-trains on its documents, and the tasks' weights are averaged after every round.
+cut off.  Training is truncated backpropagation: each task strings its documents
+together, learns from equal stretches of them side by side, and the tasks' weights
+are averaged after every round.
 """
 
 from __future__ import annotations
@@ -25,12 +26,17 @@ from playstar.session import ensure_checkpoint_dir
 CHUNK_BYTES = 1_500_000
 # Different words that a task counts before it hands them on.
 HELD_WORDS = 500_000
-LANES, WINDOW, HIDDEN = 512, 32, 32
+LANES, SCORED_STEPS = 512, 8
+WINDOW, HIDDEN = 32, 32
+TRAINED_LANES = 64
+# Classes of words that a task holds before it runs them side by side.
+HELD_CLASSES = 2_000_000
 OWN_CLASSES, ENDINGS, OTHER_ENDINGS = 64, 55, 8
 END = OWN_CLASSES + ENDINGS + OTHER_ENDINGS     # class of the end of a text
 CLASSES = END + 1                               # as an input, this stands for its start
 # Words whose counts every task holds; the counts of rarer ones are joined.
 SHARED_WORDS = 65_536
+LEADING_BITS = 18
 ROUNDS = 6
 
 
@@ -93,10 +99,13 @@ class Vocabulary:
         common = counts.orderBy(F.desc("n"), "word").limit(SHARED_WORDS).toPandas()
         words = common["word"].to_numpy(np.int64, copy=True).view(np.uint64)
         order = np.argsort(words)
-        self.words, self.counts = words[order], common["n"].to_numpy()[order]
+        # The last entry stands for all words that are not shared.
+        self.words = np.append(words[order], np.uint64(2 ** 64 - 1))
+        self.counts = np.append(common["n"].to_numpy()[order], -1)
+        self.first = self.first_places(self.words)
         own = np.full(len(words), -1)
         own[:OWN_CLASSES] = np.arange(min(OWN_CLASSES, len(words)))
-        self.own = own[order]
+        self.own = np.append(own[order], -1)
         # Endings have two bytes, so there are 65,536 at most.
         rest = counts.join(F.broadcast(counts.sparkSession.createDataFrame(
             common[["word"]].head(OWN_CLASSES))), "word", "left_anti") if len(words) else counts
@@ -115,115 +124,250 @@ class Vocabulary:
         tokens[END] = documents
         self.frequency = (tokens + 1) / (tokens + 1).sum()
 
+    @staticmethod
+    def first_places(words: np.ndarray) -> np.ndarray:
+        """Where the words with each value of their leading bits begin."""
+        return np.searchsorted(words, np.arange(1 << LEADING_BITS, dtype=np.uint64) << np.uint64(64 - LEADING_BITS))
+
     def read(self, hashes: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word, and its count (-1 if not shared)."""
-        at = np.minimum(np.searchsorted(self.words, hashes), max(0, len(self.words) - 1))
-        known = self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
-        own = self.own[at] if len(self.words) else at
-        return (np.where(known & (own >= 0), own, self.class_of[ending]),
-                np.where(known, self.counts[at] if len(self.words) else 0, -1))
+        at = self.first[(hashes >> np.uint64(64 - LEADING_BITS)).view(np.int64)]
+        behind = np.flatnonzero(self.words[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < hashes[behind]]
+        at[self.words[at] != hashes] = len(self.words) - 1
+        own = self.own[at]
+        return np.where(own >= 0, own, self.class_of[ending]), self.counts[at]
+
+
+def starts_of(inputs: np.ndarray) -> list[np.ndarray]:
+    """For each step, the lanes in which a text starts."""
+    step, lane = np.nonzero(inputs == CLASSES)
+    return np.split(lane, np.searchsorted(step, np.arange(1, len(inputs))))
 
 
 class Gru:
-    """Gated recurrent unit over classes, with a softmax over the next class."""
+    """Gated recurrent unit over classes, with a softmax over the next class.
+
+    The first axis of its weights is the update gate, the reset gate and the new state.
+    """
 
     def __init__(self, frequency: np.ndarray):
         random = np.random.default_rng(7)
         small = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-        self.weights = [small(CLASSES + 1, 3 * HIDDEN), small(HIDDEN, 3 * HIDDEN), small(HIDDEN, CLASSES),
+        self.weights = [small(3, CLASSES + 1, HIDDEN), small(3, HIDDEN, HIDDEN), small(HIDDEN, CLASSES),
                         np.log(frequency).astype(np.float32)]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights])
 
     def load(self, flat: np.ndarray) -> None:
+        """Take the weights from one array; they stay views of it if it is of their type."""
+        flat = np.asarray(flat, np.float32)
         ends = np.cumsum([w.size for w in self.weights])
-        self.weights = [part.reshape(w.shape).astype(np.float32)
-                        for part, w in zip(np.split(flat, ends[:-1]), self.weights)]
+        self.weights = [part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), self.weights)]
 
     def forward(self, inputs: np.ndarray, state: np.ndarray, keep: list | None = None
                 ) -> tuple[np.ndarray, np.ndarray]:
         """States after each step of a window, and the last one; a start resets the state."""
-        table, recur = self.weights[:2]
-        states = np.empty((*inputs.shape, HIDDEN), np.float32)
-        for t, symbols in enumerate(inputs):
-            state = state * (symbols != CLASSES)[:, None]
-            given, held = table[symbols], state @ recur
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (given[:, :2 * HIDDEN] + held[:, :2 * HIDDEN]))
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN:] + reset * held[:, 2 * HIDDEN:])
-            if keep is not None:
-                keep.append((symbols, state, update, reset, new, held[:, 2 * HIDDEN:]))
-            state = new + update * (state - new)
-            states[t] = state
-        return states, state
-
-    def log_softmax(self, states: np.ndarray) -> np.ndarray:
-        scores = states.reshape(-1, HIDDEN) @ self.weights[2] + self.weights[3]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        # A gate is (1 + tanh(x / 2)) / 2.
+        half = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        table, recur = (half * weights for weights in self.weights[:2])
+        given, starts = table[:, inputs], starts_of(inputs)
+        states = np.empty((len(inputs) + 1, *state.shape), np.float32)
+        states[0] = state
+        room = np.empty((5, len(inputs) if keep is not None else 1, *state.shape), np.float32)
+        for t in range(len(inputs)):
+            state = states[t]
+            if len(starts[t]):
+                state = state.copy()
+                state[starts[t]] = 0
+            now = room[:, t if keep is not None else 0]
+            held, gates, new, moved = now[:3], now[:2], now[3], now[4]
+            np.matmul(state, recur, out=held)
+            gates += given[:2, t]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            np.multiply(gates[1], held[2], out=new)
+            new += given[2, t]
+            np.tanh(new, out=new)
+            np.subtract(state, new, out=moved)
+            np.multiply(moved, gates[0], out=states[t + 1])
+            states[t + 1] += new
+        if keep is not None:
+            before = states[:-1].copy()
+            before[inputs == CLASSES] = 0
+            keep += [starts, before, room]
+        return states[1:], states[-1]
+
+    def odds(self, states: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unnormalised probability of each class after each state, their sums, and the wanted one's logarithm."""
+        out, bias = self.weights[2:]
+        scores = states.reshape(-1, HIDDEN) @ out
+        scores += bias
+        # States lie between -1 and 1, which bounds the scores; exp() is safe up to 88.
+        if not (np.abs(out).sum(axis=0) + np.abs(bias)).max() < 80:
+            scores -= scores.max(axis=1, keepdims=True)
+        found = scores[np.arange(len(wanted)), wanted]
+        np.exp(scores, out=scores)
+        return scores, scores @ np.ones(CLASSES, np.float32), found
+
+    def log_likelihood(self, states: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Natural logarithm of the probability of the wanted class after each state."""
+        _, total, found = self.odds(states, wanted)
+        return found - np.log(total)
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
-                  ) -> tuple[list[np.ndarray], np.ndarray]:
-        """Gradients of a window's mean loss, truncated at its start, and the last state."""
+                  ) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient of a window's mean loss, truncated at its start, and the last state."""
         kept: list = []
         states, last = self.forward(inputs, state, kept)
+        starts, before, (update, reset, held, new, moved) = kept
         real = targets.ravel() >= 0
-        error = np.exp(self.log_softmax(states))
-        error[np.flatnonzero(real), targets.ravel()[real]] -= 1
-        error *= real[:, None] / np.float32(max(1, real.sum()))
+        wanted = np.maximum(targets.ravel(), 0)
+        error, total, _ = self.odds(states, wanted)
+        share = real / np.float32(max(1, real.sum()))
+        error *= (share / total)[:, None]
+        error[np.arange(len(wanted)), wanted] -= share
         table, recur, out, _ = self.weights
-        grads = [np.zeros_like(table), np.zeros_like(recur),
-                 states.reshape(-1, HIDDEN).T @ error, error.sum(axis=0)]
         from_output = (error @ out.T).reshape(states.shape)
-        later, given = np.zeros_like(state), np.empty((*inputs.shape, 3 * HIDDEN), state.dtype)
+        # What a state's gradient is multiplied by on its way to each gate.
+        to_new = (1 - update) * (1 - new * new)
+        to = np.empty((3, *states.shape), np.float32)
+        np.multiply(moved * update, 1 - update, out=to[0])
+        np.multiply(to_new, reset, out=to[2])
+        np.multiply(to[2] * held, 1 - reset, out=to[1])
+        back = np.ascontiguousarray(recur.transpose(0, 2, 1))
+        later, wanted, through = np.zeros_like(state), np.empty_like(to), np.empty((3, *state.shape), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
-            symbols, before, update, reset, new, held = kept[t]
-            later = later + from_output[t]
-            d_new = later * (1 - update) * (1 - new * new)
-            d_update = later * (before - new) * update * (1 - update)
-            d_reset = d_new * held * reset * (1 - reset)
-            given[t] = np.concatenate([d_update, d_reset, d_new], axis=1)
-            d_held = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
-            grads[1] += before.T @ d_held
-            later = (later * update + d_held @ recur.T) * (symbols != CLASSES)[:, None]
+            now = from_output[t]
+            now += later
+            np.multiply(now, to[:, t], out=wanted[:, t])
+            np.matmul(wanted[:, t], back, out=through)
+            np.multiply(now, update[t], out=later)
+            for part in through:
+                later += part
+            if len(starts[t]):
+                later[starts[t]] = 0
+        of_recur = before.reshape(-1, HIDDEN).T @ wanted.reshape(3, -1, HIDDEN)
+        np.multiply(from_output, to_new, out=wanted[2])
         # Each input symbol's gradient is the sum over the steps that saw it.
         order = np.argsort(inputs, axis=None, kind="stable")
         seen, first = np.unique(inputs.ravel()[order], return_index=True)
-        grads[0][seen] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], first)
-        return grads, last
+        of_table = np.zeros_like(table)
+        of_table[:, seen] = np.add.reduceat(wanted.reshape(3, -1, HIDDEN)[:, order], first, axis=1)
+        return np.concatenate([of_table.ravel(), of_recur.ravel(), (states.reshape(-1, HIDDEN).T @ error).ravel(),
+                               error.sum(axis=0)]), last
+
+
+class HeldTexts:
+    """Classes of the words of texts that wait to be run side by side."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+
+    def add(self, classes: np.ndarray, bounds: np.ndarray) -> bool:
+        """Hold more texts; whether there are enough now."""
+        self.parts.append((classes.astype(np.int16), np.diff(bounds)))
+        self.size += len(classes)
+        return self.size >= HELD_CLASSES
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The classes and the texts' bounds in them; nothing is held afterwards."""
+        classes, sizes = map(np.concatenate, zip(*self.parts))
+        self.parts, self.size = [], 0
+        return classes, np.append(0, np.cumsum(sizes))
+
+
+def stretches(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts strung together, each followed by its end, and dealt to lanes of equal length.
+
+    Returns what the model sees and the class it learns to expect then (steps by lanes,
+    -1 after the last text).  A text at the border of two lanes goes on in the next one.
+    """
+    line = np.insert(classes, bounds[1:], END)
+    lanes = int(np.clip(len(line) // (8 * WINDOW), 1, TRAINED_LANES))
+    steps = -(-len(line) // lanes)
+    targets = np.full(steps * lanes, -1, np.int16)
+    targets[:len(line)] = line
+    before = np.append(np.int16(END), targets[:-1])
+    inputs = np.where((before == END) | (before < 0), np.int16(CLASSES), before)
+    return tuple(np.ascontiguousarray(part.reshape(lanes, steps).T) for part in (inputs, targets))
 
 
 def lanes(classes: np.ndarray, bounds: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Deal texts to lanes, each text followed by its end.
+    """Deal whole texts to lanes, each text followed by its end.
 
     Returns the classes (steps by lanes, -1 where a lane has ended) and the text
-    that each belongs to.  Longer lanes come first.
+    that each belongs to.  Longer lanes come first.  There are no more lanes than
+    twice what the longest text leaves work for.
     """
     sizes = np.diff(bounds) + 1
-    load = [(0, lane, []) for lane in range(max(1, min(most, len(sizes))))]
+    most = min(most, len(sizes), -(-2 * int(sizes.sum()) // int(sizes.max())))
+    load = [(0, lane, []) for lane in range(most)]
     for text in np.argsort(-sizes, kind="stable").tolist():
         steps, lane, texts = load[0]
         texts.append(text)
         heapq.heapreplace(load, (steps + int(sizes[text]), lane, texts))
     load.sort(key=lambda lane: -lane[0])
-    targets = np.full((load[0][0], len(load)), -1)
-    owner = np.zeros(targets.shape, np.int64)
-    for column, (_, _, texts) in enumerate(load):
+    targets = np.full((len(load), load[0][0]), -1, np.int16)
+    owner = np.zeros(targets.shape, np.int32)
+    for row, (_, _, texts) in enumerate(load):
         step = 0
         for text in texts:
             stop = step + sizes[text]
-            targets[step:stop - 1, column] = classes[bounds[text]:bounds[text + 1]]
-            targets[stop - 1, column] = END
-            owner[step:stop, column] = text
+            targets[row, step:stop - 1] = classes[bounds[text]:bounds[text + 1]]
+            targets[row, stop - 1] = END
+            owner[row, step:stop] = text
             step = stop
-    return targets, owner
+    return targets.T, owner.T
 
 
 def inputs_of(targets: np.ndarray) -> np.ndarray:
     """What the model sees before each target: the class before it, or a start."""
-    before = np.vstack([np.full((1, targets.shape[1]), END), targets[:-1]])
-    return np.where((before == END) | (before < 0), CLASSES, before)
+    before = np.vstack([np.full((1, targets.shape[1]), END, np.int16), targets[:-1]])
+    return np.where((before == END) | (before < 0), np.int16(CLASSES), before)
+
+
+def log_likelihoods(model: Gru, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the probability of each text's classes and its end."""
+    targets, owner = lanes(classes, bounds, LANES)
+    inputs, state = inputs_of(targets), np.zeros((targets.shape[1], HIDDEN), np.float32)
+    score = np.zeros(len(bounds) - 1)
+    for at in range(0, len(targets), SCORED_STEPS):
+        live = int((targets[at] >= 0).sum())
+        now = slice(at, at + SCORED_STEPS)
+        states, state = model.forward(inputs[now, :live], state[:live])
+        wanted = targets[now, :live].ravel()
+        logs = model.log_likelihood(states, np.maximum(wanted, 0))
+        score += np.bincount(owner[now, :live].ravel(), logs * (wanted >= 0), len(score))
+    return score
+
+
+class Trainer:
+    """Adam steps on a model of one's own, over texts given part by part."""
+
+    def __init__(self, start: Gru):
+        self.model, self.weights = Gru(np.ones(CLASSES)), start.flat()
+        self.model.load(self.weights)
+        self.mean, self.square = np.zeros((2, len(self.weights)), np.float32)
+        self.steps = self.tokens = 0
+
+    def learn(self, classes: np.ndarray, bounds: np.ndarray) -> None:
+        inputs, targets = stretches(classes, bounds)
+        state = np.zeros((targets.shape[1], HIDDEN), np.float32)
+        for at in range(0, len(targets), WINDOW):
+            now = slice(at, at + WINDOW)
+            grad, state = self.model.gradients(inputs[now], targets[now], state)
+            np.clip(grad, -0.1, 0.1, out=grad)
+            self.steps += 1
+            self.mean += np.float32(0.1) * (grad - self.mean)
+            self.square += np.float32(0.01) * (grad * grad - self.square)
+            size = np.sqrt(self.square / np.float32(1 - 0.99 ** self.steps)) + np.float32(1e-8)
+            self.weights -= np.float32(0.01 / (1 - 0.9 ** self.steps)) * self.mean / size
+        self.tokens += len(classes) + len(bounds) - 1
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
@@ -236,24 +380,15 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Gru:
 
         @tidy
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = Gru(words.value.frequency)
-            own.load(start.value.flat())
-            mean, square = np.zeros(len(own.flat())), np.zeros(len(own.flat()))
-            steps = tokens = 0
+            own = Trainer(start.value)
+            held = HeldTexts()
             for batch in batches:
                 for _, _, hashes, ending, bounds in lower_words(batch.column("text")):
-                    targets, _ = lanes(words.value.read(hashes, ending)[0], bounds, 64)
-                    inputs, state = inputs_of(targets), np.zeros((targets.shape[1], HIDDEN), np.float32)
-                    for at in range(0, len(targets), WINDOW):
-                        live = int((targets[at] >= 0).sum())
-                        now = slice(at, at + WINDOW)
-                        grads, state = own.gradients(inputs[now, :live], targets[now, :live], state[:live])
-                        grad = np.clip(np.concatenate([g.ravel() for g in grads]), -0.1, 0.1)
-                        steps, tokens = steps + 1, tokens + int((targets[now] >= 0).sum())
-                        mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad ** 2
-                        own.load(own.flat() - 0.01 * (mean / (1 - 0.9 ** steps))
-                                 / (np.sqrt(square / (1 - 0.99 ** steps)) + 1e-8))
-            flat = own.flat().astype(float)
+                    if held.add(words.value.read(hashes, ending)[0], bounds):
+                        own.learn(*held.take())
+            if held.parts:
+                own.learn(*held.take())
+            flat, tokens = own.weights.astype(float), own.tokens
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(flat))), pa.array(flat * tokens), pa.array(np.full(len(flat), float(tokens)))],
                 ["i", "weighted", "tokens"])
@@ -285,48 +420,47 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, gru, row_number = words.value, model.value, 0
+        known, held, waiting = words.value, HeldTexts(), []
+
+        def batch_of(keys: list[pa.Array], **given: np.ndarray) -> pa.RecordBatch:
+            # Rows without a word are spread by their place.
+            values = {"word": np.arange(len(keys[0])), **dict.fromkeys(["times", "n_tokens", "n_known"], 0),
+                      **dict.fromkeys(["base", "score"], 0.0), **given}
+            return pa.RecordBatch.from_arrays(
+                [*keys, *[pa.array(np.broadcast_to(v, len(keys[0]))) for v in values.values()]],
+                ["doc_id", "content", *values])
+
+        def scored() -> pa.RecordBatch:
+            keys = [pa.concat_arrays(column) for column in zip(*waiting)]
+            waiting.clear()
+            return batch_of(keys, score=log_likelihoods(model.value, *held.take()) / np.log(10))
+
         for batch in batches:
             for first, last, hashes, ending, bounds in lower_words(batch.column("text")):
                 group, count = known.read(hashes, ending)
-                targets, owner = lanes(group, bounds, LANES)
-                inputs, state = inputs_of(targets), np.zeros((targets.shape[1], HIDDEN), np.float32)
                 rows = last - first
-                score = np.zeros(rows)
-                for at in range(0, len(targets), WINDOW):
-                    live = int((targets[at] >= 0).sum())
-                    now = slice(at, at + WINDOW)
-                    states, state = gru.forward(inputs[now, :live], state[:live])
-                    wanted = targets[now, :live].ravel()
-                    real = np.flatnonzero(wanted >= 0)
-                    logs = gru.log_softmax(states)[real, wanted[real]]
-                    score += np.bincount(owner[now, :live].ravel()[real], logs, rows)
                 row = np.repeat(np.arange(rows), np.diff(bounds))
-                inner = group >= OWN_CLASSES
                 shared = count >= 0
                 logs = np.log10(np.maximum(count, 0) + 1.0)
-                score = score / np.log(10) + np.bincount(
-                    row, inner * (logs - known.share[group]), rows)
-                # Rows of one document: its own sums, and one for each word whose count is not here.
+                keys = [batch.column(name).slice(first, rows) for name in ("doc_id", "content")]
+                yield batch_of(keys, n_tokens=np.diff(bounds) + 1,
+                               n_known=np.bincount(row, shared, rows).astype(np.int64),
+                               base=np.bincount(row, logs, rows),
+                               score=np.bincount(row, (group >= OWN_CLASSES) * (logs - known.share[group]), rows))
+                # One more row for each word of a document whose count is not here.
                 rare = np.flatnonzero(~shared)
                 pair = np.stack([row[rare].astype(np.uint64), hashes[rare]])
-                order = np.lexsort(pair)
-                pair = pair[:, order]
-                new = np.flatnonzero(np.concatenate([[True], (pair[:, 1:] != pair[:, :-1]).any(axis=0)])[:pair.shape[1]])
-                times = np.diff(np.append(new, pair.shape[1]))
-                which = pair[0, new].astype(np.int64)
-                ids, content = (batch.column(name).slice(first, rows) for name in ("doc_id", "content"))
-                table = np.arange(rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids, ids.take(pa.array(which))]),
-                     pa.concat_arrays([content, content.take(pa.array(which))]),
-                     pa.array(np.concatenate([hashes[:0], table.astype(np.uint64), pair[1, new]]).view(np.int64)),
-                     pa.array(np.concatenate([np.zeros(rows, np.int64), times])),
-                     pa.array(np.concatenate([np.diff(bounds) + 1, 0 * times])),
-                     pa.array(np.concatenate([np.bincount(row, shared, rows).astype(np.int64), 0 * times])),
-                     pa.array(np.concatenate([np.bincount(row, logs, rows), 0.0 * times])),
-                     pa.array(np.concatenate([score, 0.0 * times]))],
-                    ["doc_id", "content", "word", "times", "n_tokens", "n_known", "base", "score"])
+                pair = pair[:, np.lexsort(pair)]
+                differs = np.concatenate([[True], (pair[:, 1:] != pair[:, :-1]).any(axis=0)])
+                new = np.flatnonzero(differs[:pair.shape[1]])
+                which = pa.array(pair[0, new].astype(np.int64))
+                yield batch_of([key.take(which) for key in keys], word=pair[1, new].view(np.int64),
+                               times=np.diff(np.append(new, pair.shape[1])))
+                waiting.append(keys)
+                if held.add(group, bounds):
+                    yield scored()
+        if waiting:
+            yield scored()
 
     parts = docs.mapInArrow(run, "doc_id long, content long, word long, times long, n_tokens long, n_known long, "
                                  "base double, score double")

@@ -240,6 +240,18 @@ def test_training_rounds_cover_every_document(spark):
     assert {r.turn for r in rounds} == set(range(recurrent.ROUNDS))
 
 
+def test_training_keeps_all_lanes_busy_beside_a_long_text():
+    rng = np.random.default_rng(3)
+    sizes = np.array([30_000, 0, *rng.integers(1, 200, 300)])
+    classes = rng.integers(0, recurrent.END, sizes.sum())
+    inputs, targets = recurrent.stretches(classes, np.append(0, np.cumsum(sizes)))
+    assert targets.shape[1] == recurrent.TRAINED_LANES and (targets >= 0).mean() > 0.99
+    # Every word and every end is learnt once, in order, and every text begins with a start.
+    line = targets.T.ravel()
+    assert line[(line >= 0) & (line != recurrent.END)].tolist() == classes.tolist()
+    assert (line == recurrent.END).sum() == len(sizes) == (inputs.T.ravel()[line >= 0] == recurrent.CLASSES).sum()
+
+
 def test_byte_pairs_equal_the_public_encoder(spark, docs, texts):
     tokens = bytepair.read_ranks(spark, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken")
     public = tiktoken.Encoding("public", pat_str=bytepair.SPLIT_PATTERN, special_tokens={},
