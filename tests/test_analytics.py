@@ -3,6 +3,7 @@ versions, their stated error bounds or held-out quality."""
 
 import math
 import random
+import tempfile
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from playstar.operators.graph import co_occurrence, connected_components, most_similar
 from playstar.plans import models, similarity, sketches
 from playstar.plans.star import StarInputs
+from tests.test_fixtures import CATALOG, DAY1, EVENTS, T, _write_source
 
 
 @pytest.fixture(scope="module")
@@ -289,3 +291,11 @@ def test_taste_clusters_cover_every_listener(spark, sf01, fact_rows):
     assert all(0 <= r.cluster < 4 for r in got)
     assert len({r.cluster for r in got}) > 1
 
+
+def test_taste_clusters_build_the_fact_once(spark):
+    folder = tempfile.mkdtemp(prefix="playstar-tests-")
+    other = (DAY1, "7", 70, T + 9000, "free", "Delta", "Di", 50.5, "NextSong")
+    _write_source(spark, folder, [*EVENTS, other], [*CATALOG, ("SO9", "Delta", "AR9", "Di", "Lima", 50.5)])
+    clusters = models.listener_taste_clusters(spark, folder, k=2)
+    # Scoring reads the stored artist sets, not the log and the catalogue again.
+    assert clusters.inputFiles() == [] and {r.user_id for r in clusters.collect()} == {1, 7}
